@@ -21,7 +21,7 @@ from strata.functions.columns import (
     same_values,
 )
 from strata.schema import LOAD, SOURCE_COLUMNS
-from strata.sources.tables import load_ids, next_load_map
+from strata.sources.tables import load_ids
 
 
 def one_row_per_key(
@@ -46,42 +46,60 @@ def one_row_per_key(
     return reduced.select(*keys, *[F.col(f"best.p.{c}").alias(c) for c in payload])
 
 
-def consecutive_pairs(reduced: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, ids: list[int] | None = None):
-    """Full outer join of each load's rows with the next load's rows on id.
+def _load_rank(ids: list[int]):
+    """Map from load id to its position (0-based) among stored loads."""
+    return F.create_map(*[x for i, a in enumerate(ids) for x in (F.lit(a), F.lit(i))])
+
+
+def _load_at(ids: list[int], pos):
+    """Load id at 0-based position ``pos`` (NULL outside the list)."""
+    return F.element_at(F.array(*[F.lit(a).cast("bigint") for a in ids]), pos + 1)
 
-    Returns ``(joined, ids)`` where ``joined`` has ``to_load``, ``from_load``,
-    ``id``, ``a_<col>`` / ``b_<col>`` for each column and flags ``in_a``, ``in_b``.
+
+def consecutive_pairs(reduced: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, ids: list[int] | None = None):
+    """Each id's rows in consecutive stored loads ``(from_load, to_load)`` side by side.
+
+    Returns ``(pairs, ids)`` where ``pairs`` has ``to_load``, ``from_load``,
+    ``id``, flags ``in_a`` / ``in_b`` and ``a_<col>`` / ``b_<col>`` for each
+    column: one row per pair of consecutive loads in which the id occurs in at
+    least one.  It is computed with one window per id ordered by load (lag and
+    lead), not a self-join: after the per-(load, id) reduction an id holds at
+    most one row per load, so no window partition grows with the data.
     """
     if ids is None:
         ids = load_ids(reduced)
-    spark = reduced.sparkSession
-    if len(ids) < 2:
-        empty = spark.createDataFrame([], "to_load bigint, from_load bigint, id string, in_a boolean, in_b boolean")
-        for c in columns:
-            if c == "id":
-                continue
-            empty = empty.withColumn(f"a_{c}", F.lit(None).cast(reduced.schema[c].dataType))
-            empty = empty.withColumn(f"b_{c}", F.lit(None).cast(reduced.schema[c].dataType))
-        return empty, ids
-    nxt = next_load_map(ids)
-    prev_map = F.create_map(*[x for a, b in zip(ids, ids[1:]) for x in (F.lit(b), F.lit(a))])
     vals = [c for c in columns if c != "id"]
-    side_a = reduced.select(
-        nxt[F.col(LOAD)].alias("to_load"), "id", *[F.col(c).alias(f"a_{c}") for c in vals], F.lit(True).alias("in_a")
-    ).where(F.col("to_load").isNotNull())
-    side_b = reduced.where(F.col(LOAD) != F.lit(ids[0])).select(
-        F.col(LOAD).alias("to_load"), "id", *[F.col(c).alias(f"b_{c}") for c in vals], F.lit(True).alias("in_b")
+    rank = _load_rank(ids)
+    w = Window.partitionBy("id").orderBy("pos")
+    r = reduced.select("id", rank[F.col(LOAD)].alias("pos"), F.struct(*vals).alias("v"))
+    r = r.select(
+        "id", "pos", "v",
+        F.lag("pos").over(w).alias("prev_pos"),
+        F.lag("v").over(w).alias("prev_v"),
+        F.lead("pos").over(w).alias("next_pos"),
     )
-    joined = side_a.join(side_b, ["to_load", "id"], "full").select(
-        "to_load",
-        prev_map[F.col("to_load")].alias("from_load"),
-        "id",
-        F.coalesce("in_a", F.lit(False)).alias("in_a"),
-        F.coalesce("in_b", F.lit(False)).alias("in_b"),
-        *[f"a_{c}" for c in vals],
-        *[f"b_{c}" for c in vals],
+    last = len(ids) - 1
+    null_v = F.lit(None).cast(r.schema["v"].dataType)
+    had_prev = F.coalesce(F.col("prev_pos") == F.col("pos") - 1, F.lit(False))
+    arrived = F.struct(
+        F.col("pos").alias("to_pos"), had_prev.alias("in_a"), F.lit(True).alias("in_b"),
+        F.when(had_prev, F.col("prev_v")).otherwise(null_v).alias("a"), F.col("v").alias("b"),
+    )
+    vanished = F.struct(
+        (F.col("pos") + 1).alias("to_pos"), F.lit(True).alias("in_a"), F.lit(False).alias("in_b"),
+        F.col("v").alias("a"), null_v.alias("b"),
     )
-    return joined, ids
+    gone = (F.col("pos") < last) & F.coalesce(F.col("next_pos") != F.col("pos") + 1, F.lit(True))
+    events = F.array_compact(F.array(F.when(F.col("pos") > 0, arrived), F.when(gone, vanished)))
+    pairs = r.select("id", F.inline(events))
+    pairs = pairs.select(
+        _load_at(ids, F.col("to_pos")).alias("to_load"),
+        _load_at(ids, F.col("to_pos") - 1).alias("from_load"),
+        "id", "in_a", "in_b",
+        *[F.col(f"a.{c}").alias(f"a_{c}") for c in vals],
+        *[F.col(f"b.{c}").alias(f"b_{c}") for c in vals],
+    )
+    return pairs, ids
 
 
 def _changed(columns=SOURCE_COLUMNS):
@@ -166,11 +184,6 @@ def change_feed_unkeyed(df: DataFrame, load_a: int, load_b: int) -> DataFrame:
     return both.select(*SOURCE_COLUMNS, kind.alias("change_type"), F.lit(load_b).cast("bigint").alias("commit_version"))
 
 
-def _load_rank(ids: list[int]):
-    """Map from load id to its position (0-based) among stored loads."""
-    return F.create_map(*[x for i, a in enumerate(ids) for x in (F.lit(a), F.lit(i))])
-
-
 def brewery_lifespans(df: DataFrame) -> DataFrame:
     """First and last load, number of loads and gaps for every id ever listed."""
     ids = load_ids(df)
@@ -221,40 +234,27 @@ def latest_per_key(df: DataFrame) -> DataFrame:
 def history_runs(reduced: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """Slowly changing history: one row per unbroken run of loads with the same record.
 
-    A run starts where the previous stored load did not hold the id with the
-    same values; it is found with the consecutive-pair join, then each start
-    is matched with its end by a window over the id's run starts only.
+    Within one window per id ordered by load, a run starts where the previous
+    stored load did not hold the id or held other values; a running sum of the
+    starts numbers the runs, and a grouping by (id, run) — already clustered
+    by id, so no new shuffle — gives each run's first and last load.
     """
     if ids is None:
         ids = load_ids(reduced)
-    rank = _load_rank(ids)
     vals = [c for c in SOURCE_COLUMNS if c != "id"]
-    joined, _ = consecutive_pairs(reduced, ids=ids)
-    both = F.col("in_a") & F.col("in_b")
-    same = both & same_values(vals, "a_", "b_")
-    # Run boundaries: a start at b when b holds the id and a does not hold the same record;
-    # an end at a when a holds the id and b does not hold the same record.
-    starts = joined.where(F.col("in_b") & ~same).select(
-        "id", F.col("to_load").alias("load"), F.lit("start").alias("edge"), *[F.col(f"b_{c}").alias(c) for c in vals]
-    )
-    ends = joined.where(F.col("in_a") & ~same).select(
-        "id", F.col("from_load").alias("load"), F.lit("end").alias("edge"), *[F.lit(None).cast(reduced.schema[c].dataType).alias(c) for c in vals]
-    )
-    first = reduced.where(F.col(LOAD) == F.lit(ids[0])).select(
-        "id", F.col(LOAD).alias("load"), F.lit("start").alias("edge"), *vals
-    )
-    last = reduced.where(F.col(LOAD) == F.lit(ids[-1])).select(
-        "id", F.col(LOAD).alias("load"), F.lit("end").alias("edge"), *[F.lit(None).cast(reduced.schema[c].dataType).alias(c) for c in vals]
+    rank = _load_rank(ids)
+    w = Window.partitionBy("id").orderBy("pos")
+    r = reduced.select("id", rank[F.col(LOAD)].alias("pos"), F.struct(*vals).alias("v"))
+    same_as_prev = (F.lag("pos").over(w) == F.col("pos") - 1) & F.lag("v").over(w).eqNullSafe(F.col("v"))
+    r = r.withColumn("start", F.when(F.coalesce(same_as_prev, F.lit(False)), 0).otherwise(1))
+    r = r.withColumn("run", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = r.groupBy("id", "run").agg(
+        F.min("pos").alias("p0"), F.max("pos").alias("p1"), F.min_by("v", "pos").alias("v")
     )
-    edges = starts.unionByName(ends).unionByName(first).unionByName(last)
-    # Within one id, edges alternate start, end, start, end ... in load order
-    # (a start and an end may share a load when a run lasts one load).
-    w = Window.partitionBy("id").orderBy(rank[F.col("load")], F.col("edge").desc())
-    paired = edges.withColumn("valid_to_load", F.lead("load").over(w)).where(F.col("edge") == "start")
-    return paired.select(
+    return runs.select(
         "id",
-        *vals,
-        F.col("load").alias("valid_from_load"),
-        "valid_to_load",
-        (F.col("valid_to_load") == F.lit(ids[-1])).alias("is_current"),
+        *[F.col(f"v.{c}").alias(c) for c in vals],
+        _load_at(ids, F.col("p0")).alias("valid_from_load"),
+        _load_at(ids, F.col("p1")).alias("valid_to_load"),
+        (F.col("p1") == F.lit(len(ids) - 1)).alias("is_current"),
     )
