@@ -43,6 +43,11 @@ def _path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def list_versions(spark: SparkSession, table: str, version_column: str = "version") -> list[int]:
     """Published versions of ``table``, ascending (empty when the table does not exist)."""
     fs, p = _fs(spark, table)
