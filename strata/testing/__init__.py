@@ -32,17 +32,15 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9) if abs(v) < 1e6 else float(f"{v:.12g}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "isoformat"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -53,12 +51,29 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns) -> Counter:
+def _sort_key(row):
+    def k(x):
+        if x is None:
+            return (0, "")
+        if isinstance(x, float):
+            return (1, f"{x:.6g}")
+        return (2, repr(x))
+    return tuple(k(x) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-12, abs_tol=0)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of(pdf: pd.DataFrame, columns) -> list:
     pdf = pdf[list(columns)]
-    out = Counter()
-    for rec in pdf.itertuples(index=False, name=None):
-        out[tuple(_norm(x) if not (isinstance(x, float) and pd.isna(x) and not isinstance(x, float)) else None for x in rec)] += 1
-    return out
+    return sorted((tuple(_norm(x) for x in rec) for rec in pdf.itertuples(index=False, name=None)), key=_sort_key)
 
 
 def spark_frame(df) -> pd.DataFrame:
@@ -76,11 +91,9 @@ def diff(spark_df, sql: str, data_dir: str) -> str | None:
     want_pdf = want_pdf.astype(object).where(want_pdf.notna(), None)
     got_pdf = got_pdf.astype(object).where(got_pdf.notna(), None)
     got, want = rows_of(got_pdf, cols), rows_of(want_pdf, cols)
-    if got == want:
+    if len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want)):
         return None
-    extra = list((got - want).items())[:5]
-    missing = list((want - got).items())[:5]
-    return (
-        f"{sum(got.values())} rows vs {sum(want.values())} expected; "
-        f"unexpected {extra}; missing {missing}"
-    )
+    g, w = Counter(map(repr, got)), Counter(map(repr, want))
+    extra = list((g - w).items())[:3]
+    missing = list((w - g).items())[:3]
+    return f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}"
