@@ -227,7 +227,11 @@ def refresh_on_new_loads(rows: DataFrame, root: str, at=None) -> DataFrame:
         SN.write_version(build_gold(stored, at=at), gold_t, skip_empty=False, extra={"load_id": top})
 
     run_to_end(rows.writeStream.foreachBatch(handle), f"{root}/_checkpoints/refresh")
-    return SN.read_version(rows.sparkSession, gold_t)
+    spark = rows.sparkSession
+    if not SN.list_versions(spark, gold_t):
+        empty = spark.createDataFrame([], rows.schema).select(*LOCATION_COLUMNS, "brewery_type")
+        return build_gold(empty).limit(0)
+    return SN.read_version(spark, gold_t)
 
 
 def refresh_on_new_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
