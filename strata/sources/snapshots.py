@@ -18,16 +18,23 @@ table with the version as a column.  One writer per table is assumed.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 META = "_snapshot.json"
 
+# Rows one task writes into one file of a partitioned table before a
+# partition value is split over several tasks.
+ROWS_PER_FILE = 2_000_000
+# Partition values over that size handled by an explicit (broadcast) split list.
+MAX_SPLIT_VALUES = 100_000
+
 
 class SnapshotError(RuntimeError):
     """A version is missing, or cannot be stored."""
@@ -90,6 +97,36 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def spread_by_partition(df: DataFrame, partition_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Cluster rows by their partition values for a partitioned write, splitting hot values.
+
+    One small aggregate counts the rows of each partition value.  Values with
+    more than ``rows_per_file`` rows get a salt so that they are written by
+    several tasks; all others go whole to one task (one file per folder).  The
+    number of tasks follows the data size, never less than the cluster's cores.
+    """
+    spark = df.sparkSession
+    cols = list(partition_by)
+    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    stats = sizes.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("total"),
+        F.count_if(F.col("_n") > rows_per_file).alias("hot"),
+    ).first()
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(stats["total"] / rows_per_file))
+    if stats["hot"] == 0:
+        return df.repartition(n_tasks, *cols)
+    if stats["hot"] > MAX_SPLIT_VALUES:
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(max(1, math.ceil(stats["total"] / rows_per_file / n_tasks))))
+        return df.repartition(n_tasks, *cols, salt)
+    hot = sizes.where(F.col("_n") > rows_per_file).select(
+        *[F.col(c).alias(f"_h_{c}") for c in cols], F.ceil(F.col("_n") / rows_per_file).alias("_k")
+    )
+    cond = [df[c].eqNullSafe(hot[f"_h_{c}"]) for c in cols]
+    joined = df.join(F.broadcast(hot), cond, "left")
+    salt = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.coalesce(F.col("_k"), F.lit(1)))
+    return joined.repartition(n_tasks, *[df[c] for c in cols], salt).select(*[df[c] for c in df.columns])
+
+
 def write_version(
     df: DataFrame,
     table: str,
@@ -105,9 +142,9 @@ def write_version(
     ``version`` defaults to one more than the highest stored (1 for a new
     table) and must exceed it.  With ``skip_empty`` an empty ``df`` stores
     nothing and returns None.  ``num_files`` fixes the number of output files;
-    otherwise a partitioned write is rebalanced by its partition columns, which
-    lets adaptive execution split a hot partition over several tasks.
-    ``extra`` is saved in the version's metadata.
+    otherwise a partitioned write is spread by ``spread_by_partition``.  The
+    row count is observed during the write itself.  ``extra`` is saved in the
+    version's metadata.
     """
     spark = df.sparkSession
     existing = list_versions(spark, table, version_column)
@@ -117,21 +154,20 @@ def write_version(
     if version <= top:
         raise SnapshotError(f"version {version} is not newer than stored version {top} of {table}")
     staging = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    out = df
-    if num_files:
-        out = out.repartition(num_files)
-    elif partition_by:
-        out = out.hint("rebalance", *partition_by)
     fs, staging_path = _fs(spark, staging)
     try:
+        out = df
+        if num_files:
+            out = out.repartition(num_files)
+        elif partition_by:
+            out = spread_by_partition(out, partition_by)
+        observed = Observation(f"rows-{uuid.uuid4().hex}")
+        out = out.observe(observed, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        reader = spark.read.schema(df.schema)
-        if partition_by:
-            reader = reader.option("basePath", staging)
-        n_rows = reader.parquet(staging).count()
+        n_rows = observed.get["rows"]
         if n_rows == 0 and skip_empty:
             fs.delete(staging_path, True)
             return None
