@@ -88,3 +88,22 @@ def test_change_summary_law(spark):
         if r[LOAD] in summary:
             s = summary[r[LOAD]]
             assert s.inserted + s.updated + s.unchanged == r["n"]
+
+
+def test_one_pass_merge_equals_merging_load_by_load(spark):
+    from strata.plans.refresh import MERGED_COLUMNS, merge_pending
+
+    raw = loads(spark, [(1, "a", "A", 0), (1, "b", "B", 0), (2, "b", "B2", 0), (2, "c", "C", 0),
+                        (3, "a", "A", 0), (3, "c", "C", 0), (4, "a", "A9", 0), (4, "c", "C", 0)])
+    reduced = H.one_row_per_key(raw)
+    empty = reduced.where("false").drop(LOAD).withColumn("inserted_load", F.lit(None).cast("bigint")).withColumn(
+        "changed_load", F.lit(None).cast("bigint")).select(*MERGED_COLUMNS)
+    step = empty
+    for load in (1, 2, 3, 4):
+        step = merge_load(step, reduced.where(F.col(LOAD) == load).drop(LOAD), load).select(*MERGED_COLUMNS)
+        step = spark.createDataFrame(step.collect(), step.schema)
+    once = merge_pending(empty, reduced, [1, 2, 3, 4])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, step.collect()))
+    half = merge_pending(empty, reduced.where("load_id <= 2"), [1, 2])
+    rest = merge_pending(half, reduced.where("load_id > 2"), [3, 4])
+    assert sorted(map(tuple, rest.collect())) == sorted(map(tuple, step.collect()))
