@@ -17,7 +17,7 @@ from strata.operators.profile import website_host_counts as _website_host_counts
 from strata.operators.summary import summary_by_load
 from strata.schema import LOAD, RAW_COLUMNS, SOURCE_COLUMNS
 from strata.sources.sizing import broadcast_if_small
-from strata.sources.tables import brewery_loads, brewery_types, load_ids, load_log, rows_of_load
+from strata.sources.tables import brewery_loads, brewery_types, feed_responses, load_ids, load_log, rows_of_load
 
 
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,3 +326,39 @@ SELECT load_id, raw_rows, passes,
   CASE WHEN passes THEN raw_rows = summary_total END AS balanced
 FROM s JOIN g USING (load_id)
 """
+
+
+def load_fetch_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of the fetch log: attempts, failed attempts, start of the first
+    attempt, commit time, seconds from start to commit, responses fetched and
+    rows stored."""
+    log = load_log(spark, data_dir)
+    per_load = log.groupBy(LOAD).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("outcome") == "failed").alias("failed_attempts"),
+        F.min("started_at").alias("first_started_at"),
+        F.max(F.when(F.col("outcome") == "stored", F.col("ended_at"))).alias("committed_at"),
+    )
+    responses = feed_responses(spark, data_dir).groupBy(LOAD).agg(F.count(F.lit(1)).alias("responses"))
+    stored = brewery_loads(spark, data_dir).groupBy(LOAD).agg(F.count(F.lit(1)).alias("stored_rows"))
+    j = per_load.join(responses, LOAD, "left").join(stored, LOAD, "left")
+    seconds = F.floor((F.unix_micros("committed_at") - F.unix_micros("first_started_at")) / F.lit(1_000_000))
+    return j.select(
+        LOAD, "attempts", "failed_attempts", "first_started_at", "committed_at",
+        seconds.cast("bigint").alias("seconds_to_commit"),
+        F.coalesce("responses", F.lit(0)).alias("responses"),
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+    )
+
+
+LOAD_FETCH_TIMELINE_SQL = """
+WITH l AS (SELECT load_id, count(*) AS attempts, count(*) FILTER (WHERE outcome = 'failed') AS failed_attempts,
+             min(started_at) AS first_started_at, max(ended_at) FILTER (WHERE outcome = 'stored') AS committed_at
+           FROM load_log GROUP BY 1),
+f AS (SELECT load_id, count(*) AS responses FROM feed_responses GROUP BY 1),
+b AS (SELECT load_id, count(*) AS stored_rows FROM brewery_loads GROUP BY 1)
+SELECT l.load_id, attempts, failed_attempts, first_started_at, committed_at,
+  CAST(floor(date_diff('microsecond', first_started_at, committed_at) / 1000000) AS BIGINT) AS seconds_to_commit,
+  coalesce(f.responses, 0) AS responses, coalesce(b.stored_rows, 0) AS stored_rows
+FROM l LEFT JOIN f USING (load_id) LEFT JOIN b USING (load_id)
+"""

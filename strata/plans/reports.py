@@ -9,11 +9,14 @@ two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.functions.columns import blank_to
 from strata.operators import summary as S
 from strata.plans.layers import summary_of
 from strata.schema import LOAD
-from strata.sources.tables import brewery_loads, load_ids, rows_of_load
+from strata.sources.sizing import broadcast_if_small
+from strata.sources.tables import brewery_loads, brewery_types, load_ids, rows_of_load
 
 
 def _load(spark, data_dir, load_id):
@@ -199,3 +202,29 @@ least AS (SELECT 'least_frequent_country' AS metric, country AS label, n AS valu
 SELECT * FROM top UNION ALL SELECT * FROM most UNION ALL SELECT * FROM least
 UNION ALL SELECT 'distinct_cities', NULL, count(DISTINCT city) FROM g
 """
+
+
+def open_breweries_by_country(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
+    """Per country: breweries whose type is documented as open, as closed or
+    planned, or not documented at all, and the open share."""
+    rows = _load(spark, data_dir, load_id).select(blank_to("country").alias("country"), "brewery_type")
+    types = broadcast_if_small(brewery_types(spark, data_dir).select(F.col("type_code").alias("brewery_type"), "is_open"))
+    j = rows.join(types, "brewery_type", "left")
+    out = j.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_breweries"),
+        F.count_if(F.col("is_open")).alias("n_open"),
+        F.count_if(~F.col("is_open")).alias("n_not_open"),
+        F.count_if(F.col("is_open").isNull()).alias("n_undocumented"),
+    )
+    return out.withColumn("open_share", F.col("n_open") / F.col("n_breweries"))
+
+
+OPEN_BREWERIES_BY_COUNTRY_SQL = f"""
+WITH r AS ({_LATEST_FILLED})
+SELECT f_country AS country, count(*) AS n_breweries,
+  count(*) FILTER (WHERE t.is_open) AS n_open,
+  count(*) FILTER (WHERE NOT t.is_open) AS n_not_open,
+  count(*) FILTER (WHERE t.is_open IS NULL) AS n_undocumented,
+  count(*) FILTER (WHERE t.is_open) / count(*) AS open_share
+FROM r LEFT JOIN brewery_types t ON r.brewery_type = t.type_code GROUP BY 1
+"""
