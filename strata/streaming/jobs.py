@@ -135,9 +135,9 @@ def stream_fetch_error_alerts(spark: SparkSession, data_dir: str, root: str | No
     return fetch_error_alerts(_feed_stream(spark, data_dir), _root(spark, root, "fetch-alerts"))
 
 
-def _complete_attempts(pages: DataFrame) -> DataFrame:
+def _complete_attempts(responses: DataFrame) -> DataFrame:
     """Attempts whose end page is an empty array and all lower pages have arrived."""
-    ends = FD.attempt_ends(pages)
+    ends = FD.attempt_ends(responses)
     return ends.where(
         (F.col("end_reason") == "empty") & (F.col("kept_pages") == F.col("end_page") - 1)
     ).select(*ATTEMPT_KEYS, "end_page")
@@ -162,14 +162,14 @@ def pages_to_records(responses: DataFrame, declared: DataFrame, root: str) -> Da
         batch.select(*page_cols).write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
         touched = batch.select(*ATTEMPT_KEYS).distinct()
         all_landed = spark.read.parquet(landed).where(F.col("batch_id") <= batch_id).select(*page_cols)
-        pages = FD.distinct_pages(all_landed.join(touched, ATTEMPT_KEYS, "left_semi"))
-        complete = _complete_attempts(pages)
+        landed_touched = all_landed.join(touched, ATTEMPT_KEYS, "left_semi")
+        complete = _complete_attempts(landed_touched)
         if SN.path_exists(spark, emitted):
             before = spark.read.parquet(emitted).where(F.col("batch_id") < batch_id).select(*ATTEMPT_KEYS)
             complete = complete.join(before, ATTEMPT_KEYS, "left_anti")
         # Fix the set of newly complete attempts once: it feeds two writes.
         complete = complete.checkpoint(eager=True)
-        kept = pages.join(complete, ATTEMPT_KEYS).where(F.col("page") < F.col("end_page"))
+        kept = FD.kept_pages(landed_touched, complete)
         typed = FD.type_records(FD.explode_records(kept), schema)
         typed.write.mode("overwrite").parquet(f"{records}/batch_id={batch_id}")
         complete.select(*ATTEMPT_KEYS).write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")

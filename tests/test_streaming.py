@@ -41,8 +41,7 @@ def test_load_monitor_equals_batch_counts(spark, scratch):
 def test_pages_stream_emits_complete_attempts_once(spark, scratch):
     d = data("sf0.01")
     got = J.stream_pages_to_records(spark, d, root=scratch)
-    pages = FD.distinct_pages(feed_responses(spark, d))
-    ends = FD.attempt_ends(pages)
+    ends = FD.attempt_ends(feed_responses(spark, d))
     complete = ends.where((F.col("end_reason") == "empty") & (F.col("kept_pages") == F.col("end_page") - 1))
     want = ingest.typed_records(spark, d).join(complete.select(*ATTEMPT_KEYS), ATTEMPT_KEYS, "left_semi")
     assert got.count() == want.count() > 0
