@@ -3,10 +3,11 @@
 Nearby pairs use a grid join in 3-D: each point becomes a unit vector scaled
 to the earth's radius and falls in one cube of side ``d``.  Two points within
 great-circle distance ``d`` have a chord no longer than ``d``, so they lie in
-the same or adjacent cubes.  One side is expanded to its 27 neighbouring
-cubes and equi-joined with the other on the cube key; the exact haversine
-test then keeps the true pairs.  There are no poles or date-line seams, and
-only candidates in touching cubes are ever compared.
+the same or adjacent cubes.  One side is expanded to its own cube and the 13
+neighbours that come after it in lexicographic order (each pair of touching
+cubes is then met once) and equi-joined with the other on the cube key; the
+exact haversine test keeps the true pairs.  There are no poles or date-line
+seams, and only candidates in touching cubes are ever compared.
 """
 
 from __future__ import annotations
@@ -62,22 +63,26 @@ def nearby_pairs(rows: DataFrame, max_km: float = 0.2) -> DataFrame:
         "id", "latitude", "longitude",
         F.floor(x / cell).alias("cx"), F.floor(y / cell).alias("cy"), F.floor(z / cell).alias("cz"),
     )
+    half = [o for o in itertools.product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
     offsets = F.array(*[
-        F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
-        for a, b, c in itertools.product((-1, 0, 1), repeat=3)
+        F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"), F.lit((a, b, c) == (0, 0, 0)).alias("same"))
+        for a, b, c in half
     ])
     probe = pts.select(
-        F.col("id").alias("id_a"), F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"),
+        F.col("id").alias("id_p"), F.col("latitude").alias("lat_p"), F.col("longitude").alias("lon_p"),
         F.inline(F.transform(offsets, lambda o: F.struct(
-            (F.col("cx") + o["dx"]).alias("cx"), (F.col("cy") + o["dy"]).alias("cy"), (F.col("cz") + o["dz"]).alias("cz")
+            (F.col("cx") + o["dx"]).alias("cx"), (F.col("cy") + o["dy"]).alias("cy"), (F.col("cz") + o["dz"]).alias("cz"),
+            o["same"].alias("same"),
         ))),
     )
     build = pts.select(
-        F.col("id").alias("id_b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"), "cx", "cy", "cz"
+        F.col("id").alias("id_q"), F.col("latitude").alias("lat_q"), F.col("longitude").alias("lon_q"), "cx", "cy", "cz"
     )
-    cand = probe.join(build, ["cx", "cy", "cz"]).where(F.col("id_a") < F.col("id_b"))
-    dist = haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
-    return cand.select("id_a", "id_b", dist.alias("distance_km")).where(F.col("distance_km") <= F.lit(max_km))
+    cand = probe.join(build, ["cx", "cy", "cz"]).where(~F.col("same") | (F.col("id_p") < F.col("id_q")))
+    dist = haversine_km("lat_p", "lon_p", "lat_q", "lon_q")
+    return cand.where(F.col("id_p") != F.col("id_q")).select(
+        F.least("id_p", "id_q").alias("id_a"), F.greatest("id_p", "id_q").alias("id_b"), dist.alias("distance_km")
+    ).where(F.col("distance_km") <= F.lit(max_km))
 
 
 def geo_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 40) -> DataFrame:

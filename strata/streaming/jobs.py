@@ -159,9 +159,15 @@ def pages_to_records(responses: DataFrame, declared: DataFrame, root: str) -> Da
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*page_cols).write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
+        batch.select(*page_cols).write.mode("overwrite").partitionBy("load_id").parquet(f"{landed}/batch_id={batch_id}")
         touched = batch.select(*ATTEMPT_KEYS).distinct()
-        all_landed = spark.read.parquet(landed).where(F.col("batch_id") <= batch_id).select(*page_cols)
+        loads = [r[0] for r in touched.select("load_id").distinct().collect()]
+        # Only the loads this batch touched are read back (partition pruning).
+        all_landed = (
+            spark.read.parquet(landed)
+            .where((F.col("batch_id") <= batch_id) & F.col("load_id").isin(*loads))
+            .select(*page_cols)
+        )
         landed_touched = all_landed.join(touched, ATTEMPT_KEYS, "left_semi")
         complete = _complete_attempts(landed_touched)
         if SN.path_exists(spark, emitted):
