@@ -127,6 +127,23 @@ def spread_by_partition(df: DataFrame, partition_by: Sequence[str], rows_per_fil
     return joined.repartition(n_tasks, *[df[c] for c in cols], salt).select(*[df[c] for c in df.columns])
 
 
+def evolve_schema(df: DataFrame, previous: T.StructType) -> DataFrame:
+    """Align ``df`` with the schema of the previous version (schema merge on write).
+
+    Columns of ``previous`` keep their order and type; those ``df`` omits are
+    kept as NULL; columns new in ``df`` are appended.  A column whose type
+    changed is an error (a union would silently coerce it).
+    """
+    current = {f.name: f.dataType for f in df.schema.fields}
+    clashes = [f.name for f in previous.fields if f.name in current and current[f.name] != f.dataType]
+    if clashes:
+        raise SnapshotError(f"columns change type: {', '.join(clashes)}")
+    known = {f.name for f in previous.fields}
+    cols = [F.col(f.name) if f.name in current else F.lit(None).cast(f.dataType).alias(f.name) for f in previous.fields]
+    cols += [F.col(f.name) for f in df.schema.fields if f.name not in known]
+    return df.select(*cols)
+
+
 def write_version(
     df: DataFrame,
     table: str,
@@ -136,6 +153,7 @@ def write_version(
     num_files: int | None = None,
     skip_empty: bool = True,
     extra: dict | None = None,
+    merge_schema: bool = False,
 ) -> int | None:
     """Store ``df`` as a new version of ``table`` and return its number.
 
@@ -144,10 +162,14 @@ def write_version(
     nothing and returns None.  ``num_files`` fixes the number of output files;
     otherwise a partitioned write is spread by ``spread_by_partition``.  The
     row count is observed during the write itself.  ``extra`` is saved in the
-    version's metadata.
+    version's metadata.  With ``merge_schema`` the rows are first aligned with
+    the newest stored version's schema by ``evolve_schema``.
     """
     spark = df.sparkSession
     existing = list_versions(spark, table, version_column)
+    if merge_schema and existing:
+        previous = T.StructType.fromJson(version_meta(spark, table, existing[-1], version_column)["schema"])
+        df = evolve_schema(df, previous)
     top = existing[-1] if existing else 0
     if version is None:
         version = top + 1

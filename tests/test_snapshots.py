@@ -64,3 +64,15 @@ def test_num_files_is_settable(spark, scratch):
     SN.write_version(spark.range(100).repartition(7), f"{scratch}/n", num_files=1)
     files = [f for f in spark.read.parquet(f"{scratch}/n/version=1").inputFiles()]
     assert len(files) == 1
+
+
+def test_schema_merge_on_write(spark, scratch):
+    t = f"{scratch}/m"
+    SN.write_version(spark.createDataFrame([(1, "a")], "n int, s string"), t)
+    v = SN.write_version(spark.createDataFrame([("b", 2.5)], "s string, extra double"), t, merge_schema=True)
+    back = SN.read_version(spark, t, v)
+    assert back.columns == ["n", "s", "extra"]
+    assert tuple(back.first()) == (None, "b", 2.5)
+    with pytest.raises(SN.SnapshotError, match="change type"):
+        SN.write_version(spark.createDataFrame([("x",)], "n string"), t, merge_schema=True)
+    assert SN.list_versions(spark, t) == [1, 2]
