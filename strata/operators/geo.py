@@ -35,7 +35,7 @@ def impute_coordinates(rows: DataFrame) -> DataFrame:
     means = r.where("ok").groupBy(*LOCATION_COLUMNS).agg(
         F.avg("longitude").alias("m_lon"), F.avg("latitude").alias("m_lat")
     )
-    j = r.join(broadcast_if_small(means), LOCATION_COLUMNS, "left")
+    j = r.join(broadcast_if_small(means, materialize=True), LOCATION_COLUMNS, "left")
     return j.select(
         "id",
         F.when(F.col("ok"), F.col("longitude")).otherwise(F.col("m_lon")).alias("longitude"),

@@ -13,9 +13,8 @@ def plan(df) -> str:
 
 def test_summary_scan_is_pruned_and_filtered(spark):
     p = plan(reports.city_totals(spark, data("sf0.01")))
-    assert "ReadSchema: struct<brewery_type:string,city:string,country:string,state:string,load_id:bigint>" in p or (
-        "address_1" not in p and "phone" not in p
-    )
+    read = p.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
+    assert {c.split(":")[0] for c in read.split(",")} == {"brewery_type", "city", "country", "state", "load_id"}
     assert "PushedFilters: [IsNotNull(load_id), EqualTo(load_id," in p
 
 
@@ -37,3 +36,21 @@ def test_no_python_in_core_plans(spark):
 def test_change_feed_has_no_self_join(spark):
     p = plan(changes.change_feed_keyed(spark, data("sf0.01")))
     assert "Join" not in p
+
+
+def test_hot_partition_value_is_split_over_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from strata.sources import snapshots as SN
+
+    # One city holds a third of the rows; with a small file size it must be written by several tasks.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, "Hot").otherwise(F.concat(F.lit("c"), (F.col("id") % 50).cast("string"))).alias("city"),
+        F.col("id"),
+    )
+    spread = SN.spread_by_partition(df, ["city"], rows_per_file=200)
+    per_task = spread.where("city = 'Hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= 3
+    assert max(r["count"] for r in per_task) <= 500
+    assert sum(r["count"] for r in per_task) == 1000
+    assert spread.count() == 3000
