@@ -1,4 +1,7 @@
-"""Change feeds, per-id reduction, history runs and keyed merges."""
+"""Change feeds, per-id reduction, history runs and keyed merges.
+
+The loads built here are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Validation, location fill, summary and report rules on small hand-built rows."""
+"""Validation, location fill, summary and report rules on small hand-built rows.
+
+All breweries, ids and names here are made up for the test.
+"""
 
 from __future__ import annotations
 
