@@ -1,12 +1,15 @@
 """Connected components of ids linked through shared contact keys.
 
 The graph is bipartite: ids on one side, contact keys (phone digits, website
-hosts) on the other.  Labels start as the id itself and are propagated by
-alternating minimum aggregates (key takes the least label of its ids, id the
-least label of its keys) until no label changes.  Each aggregate combines
-map-side, so a placeholder website shared by a huge number of ids never
-gathers its ids in one task; each round's labels are checkpointed to cut the
-lineage.  Rounds grow with the graph's diameter, not its size.
+hosts) on the other.  Labels start as the id itself.  Each round a key takes
+the least label of its ids and an id the least label of its keys; then every
+id also takes the label of its label (pointer jumping), which halves the
+length of label chains, so long chains of shared contacts settle in a number
+of rounds that grows with the logarithm of their length.  Labels are always
+ids of the same component, so the least id of each component wins.  Each
+aggregate combines map-side, so a placeholder website shared by a huge number
+of ids never gathers its ids in one task; each round's labels are
+checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     for _ in range(max_rounds):
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
         new = edges.join(key_label, "key").groupBy("id").agg(F.min("label").alias("label"))
+        parent = new.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        new = new.join(parent, "label", "left").select(
+            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
+        )
         new = new.checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
         labels = new

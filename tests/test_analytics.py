@@ -144,3 +144,12 @@ def test_classifier_meets_held_out_bar(spark):
     acc = held.agg(F.avg((F.col("predicted_type") == F.col("brewery_type")).cast("double"))).first()[0]
     base = held.agg(F.avg((F.col("brewery_type") == top).cast("double"))).first()[0]
     assert acc >= base - 0.02
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # A made-up chain: id i shares a key with id i + 1.
+    n = 300
+    edges = [(f"id{i:04d}", f"k{i}") for i in range(n)] + [(f"id{i + 1:04d}", f"k{i}") for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "id string, key string")
+    got = connected_components(df, max_rounds=40).collect()
+    assert {r.component for r in got} == {"id0000"} and len(got) == n
