@@ -110,3 +110,18 @@ def test_one_pass_merge_equals_merging_load_by_load(spark):
     half = merge_pending(empty, reduced.where("load_id <= 2"), [1, 2])
     rest = merge_pending(half, reduced.where("load_id > 2"), [3, 4])
     assert sorted(map(tuple, rest.collect())) == sorted(map(tuple, step.collect()))
+
+
+def test_snapshot_plus_change_feed_gives_next_snapshot(spark):
+    df = spark.read.parquet(data("sf0.001") + "/brewery_loads.parquet")
+    red = H.one_row_per_key(df)
+    feed = H.change_feed_keyed(red)
+    ids = sorted(r[0] for r in red.select(LOAD).distinct().collect())
+    for a, b in zip(ids, ids[1:]):
+        before = red.where(F.col(LOAD) == a).select(*SOURCE_COLUMNS)
+        step = feed.where(F.col("to_load") == b)
+        removed = step.where(F.col("change_type").isin("delete", "update_preimage")).select(*SOURCE_COLUMNS)
+        added = step.where(F.col("change_type").isin("insert", "update_postimage")).select(*SOURCE_COLUMNS)
+        after = before.exceptAll(removed).unionByName(added)
+        want = red.where(F.col(LOAD) == b).select(*SOURCE_COLUMNS)
+        assert after.exceptAll(want).count() == 0 and want.exceptAll(after).count() == 0

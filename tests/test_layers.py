@@ -118,3 +118,12 @@ def test_website_host_rule(spark):
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     got = [r[0] for r in df.select(website_host("u")).collect()]
     assert got == ["example.com", "www.x.org", "example.net", "a.b", "brew.example"]
+
+
+def test_layers_balance_for_every_passing_load(spark):
+    from strata.plans.audits import layer_reconciliation
+    from tests.conftest import data
+
+    rows = layer_reconciliation(spark, data("sf0.01")).collect()
+    assert rows and all(r.balanced for r in rows if r.passes)
+    assert any(not r.passes for r in rows)
