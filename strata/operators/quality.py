@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import invalid_key, too_short, uuid_shaped
 from strata.schema import LOAD, LOCATION_COLUMNS, MIN_KEY_LENGTH, SOURCE_COLUMNS
+from strata.sources.sizing import broadcast_if_small
 
 
 class QualityError(ValueError):
@@ -70,15 +71,18 @@ def quarantine(df: DataFrame) -> DataFrame:
 def duplicate_ids(df: DataFrame) -> DataFrame:
     """(load, id) listed more than once, with its number of distinct payloads.
 
-    Grouping first by the whole payload and then by id counts distinct
-    versions with plain hash aggregates; NULL payload fields group together.
+    A keys-only hash aggregate finds the repeated (load, id) first; only their
+    rows (a small share of the table) are then grouped by whole payload and by
+    id to count distinct versions.  The repeated keys are broadcast when a
+    size check allows, so the other rows are dropped without a shuffle.
+    NULL payload fields group together.
     """
     rows = df.where(F.col("id").isNotNull()).select(LOAD, *SOURCE_COLUMNS)
-    versions = rows.groupBy(LOAD, *SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        versions.groupBy(LOAD, "id")
-        .agg(F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-        .where(F.col("n_rows") > 1)
+    repeated = rows.groupBy(LOAD, "id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(LOAD, "id")
+    dup_rows = rows.join(broadcast_if_small(repeated, materialize=True), [LOAD, "id"], "left_semi")
+    versions = dup_rows.groupBy(LOAD, *SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return versions.groupBy(LOAD, "id").agg(
+        F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
     )
 
 
