@@ -3,6 +3,7 @@
     python -m strata list
     python -m strata run city_totals /data/brewery --show 20
     python -m strata run daily_refresh_run /data/brewery --out /lake/reports/gold
+    python -m strata explain change_feed_keyed /data/brewery
 
 Under spark-submit the session takes its settings from the submit command
 (set ``spark.checkpoint.dir`` to a shared folder on a cluster).  ``--out``
@@ -45,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    plan = sub.add_parser("explain", help="print a job's physical plan (scans, filters, exchanges)")
+    plan.add_argument("job")
+    plan.add_argument("data_dir")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -58,6 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = SparkSession.builder.appName(f"strata {args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir)
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

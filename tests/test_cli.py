@@ -19,3 +19,8 @@ def test_run_prints_a_job(spark, capsys):
 
 def test_unknown_job_is_refused(capsys):
     assert main(["run", "no_such_job", data("sf0.001")]) == 2
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    assert main(["explain", "city_totals", data("sf0.001")]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
