@@ -46,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    plan = sub.add_parser("explain", help="print a job's physical plan (scans, filters, exchanges)")
+    plan = sub.add_parser(
+        "explain", help="print a job's physical plan (scans, filters, exchanges); storing jobs still write"
+    )
     plan.add_argument("job")
     plan.add_argument("data_dir")
     args = parser.parse_args(argv)
