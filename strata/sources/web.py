@@ -65,13 +65,14 @@ def fetch_pages(
     first_page: int = 1,
     first_wave: int = 16,
     max_wave: int = 1024,
-    max_pages: int | None = None,
+    max_pages: int | None = 1_000_000,
     staging: str | None = None,
 ) -> DataFrame:
     """All responses of every source from ``first_page`` up to and including its end page.
 
-    ``max_pages`` bounds the pages requested per source (a source still open
-    then is reported by an error, never silently cut).
+    ``max_pages`` bounds the pages requested per source, so a service that
+    never returns an end page cannot page forever: a source still open past it
+    is reported by an error, never silently cut.
     """
     staging = staging or new_work_dir(spark, "fetch")
     _ship_by_value(fetch)
