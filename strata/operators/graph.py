@@ -1,15 +1,13 @@
-"""Connected components of ids linked through shared contact keys.
-
-The graph is bipartite: ids on one side, contact keys (phone digits, website
-hosts) on the other.  Labels start as the id itself.  Each round a key takes
-the least label of its ids and an id the least label of its keys; then every
-id also takes the label of its label (pointer jumping), which halves the
-length of label chains, so long chains of shared contacts settle in a number
-of rounds that grows with the logarithm of their length.  Labels are always
-ids of the same component, so the least id of each component wins.  Each
-aggregate combines map-side, so a placeholder website shared by a huge number
-of ids never gathers its ids in one task; each round's labels are
-checkpointed to cut the lineage.
+"""Connected components of a graph held in a DataFrame.
+
+Links are rewritten towards the least id of each neighbourhood until every
+component is a star around its least id.  One round does two rewrites: ids
+greater than ``u`` among the neighbours of ``u`` are linked to the least of
+them all, then the lesser neighbours of ``u`` are.  The number of links never
+grows, and long chains shorten by a constant factor each round, so the rounds
+grow with the logarithm of the longest chain whatever the order of its ids.
+Minima combine map-side, so an id or key shared by a huge number of others
+never gathers them in one task; each round is checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -19,28 +17,43 @@ from pyspark.sql import functions as F
 
 from strata.workdir import shared_dir
 
-MAX_ROUNDS = 200
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``edges`` (id, key) to (id, component) with component = least id of its component.
-
-    Raises if the labels have not settled after ``max_rounds`` rounds rather
-    than returning a partial answer.
-    """
-    shared_dir(edges.sparkSession)
-    edges = edges.select("id", "key").distinct().checkpoint(eager=True)
-    labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
-        new = edges.join(key_label, "key").groupBy("id").agg(F.min("label").alias("label"))
-        parent = new.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        new = new.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+def _link_greater(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionAll(
+        links.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+
+
+def _link_lesser(links: DataFrame) -> DataFrame:
+    least = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = links.join(least, "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionAll(least.select("hi", F.col("m").alias("lo")))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Undirected links (a, b) to (id, component) for every id that is linked to
+    a lesser one; component is the least id reachable from it."""
+    shared_dir(links.sparkSession)
+    stars = links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
+    ).distinct().checkpoint(eager=True)
+    seen = None
+    while True:
+        now = tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+        if now == seen or not now[0]:
+            return stars.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+        seen = now
+        stars = _link_lesser(_link_greater(stars).distinct()).distinct().checkpoint(eager=True)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges`` (id, key) to (id, component): ids that share a key, directly or
+    through others, get the least id among them."""
+    edges = edges.select("id", "key").distinct()
+    centres = edges.groupBy("key").agg(F.min("id").alias("centre"))
+    stars = linked_components(edges.join(centres, "key").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    return edges.select("id").distinct().join(stars, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )

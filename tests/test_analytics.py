@@ -146,10 +146,11 @@ def test_classifier_meets_held_out_bar(spark):
     assert acc >= base - 0.02
 
 
-def test_long_chain_settles_in_few_rounds(spark):
-    # A made-up chain: id i shares a key with id i + 1.
-    n = 300
-    edges = [(f"id{i:04d}", f"k{i}") for i in range(n)] + [(f"id{i + 1:04d}", f"k{i}") for i in range(n - 1)]
-    df = spark.createDataFrame(edges, "id string, key string")
-    got = connected_components(df, max_rounds=40).collect()
+def test_long_chain_in_random_order_settles(spark):
+    # A made-up chain of 2,000 ids whose order along the chain is random.
+    n = 2000
+    ids = [f"id{i:04d}" for i in range(n)]
+    random.Random(5).shuffle(ids)
+    edges = [(i, f"k{k}") for k, i in enumerate(ids)] + [(i, f"k{k}") for k, i in enumerate(ids[1:])]
+    got = connected_components(spark.createDataFrame(edges, "id string, key string")).collect()
     assert {r.component for r in got} == {"id0000"} and len(got) == n
