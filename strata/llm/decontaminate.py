@@ -116,7 +116,7 @@ def benchmark_overlaps(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_equal: int = MIN_EQUAL) -> DataFrame:
     """``docs`` without those that hold a passage of ``benchmark``."""
     leaks = benchmark_overlaps(docs.select("doc_id", "text"), benchmark, window, min_equal).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    return docs.join(leaks, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,7 +185,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
     """``docs`` with only the least id of every group of near duplicates."""
     groups = near_duplicates(docs, words, percent, miss)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,23 +32,29 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One 64-bit hash a word, in order."""
-    data = np.frombuffer(text.lower(), np.uint8)
-    up, down = _power(len(data) + 1)
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    start, end = edges[0::2], edges[1::2]
-    return _mixed((sums[end] - sums[start]) * down[start])
+class Words:
+    """The words of a text, as byte ranges that can be hashed in part."""
+
+    def __init__(self, text: bytes):
+        data = np.frombuffer(text.lower(), np.uint8)
+        up, self._down = _power(len(data) + 1)
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1] = ~_SPACE[data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * up[: len(data)], out=self._sums[1:])
+        self.start, self.end = edges[0::2], edges[1::2]
+
+    def hashes(self, start: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
+        """One 64-bit hash a word, in order; of ``start`` to ``end`` if given."""
+        start, end = self.start if start is None else start, self.end if end is None else end
+        return _mixed((self._sums[end] - self._sums[start]) * self._down[start])
 
 
 def shingle_set(text: str | None, k: int) -> np.ndarray:
     """The ascending distinct hashes of all runs of ``k`` words; with fewer
     words that of the whole sequence, and none without words."""
-    words = word_hashes((text or "").encode("utf-8", "surrogatepass"))
+    words = Words((text or "").encode("utf-8", "surrogatepass")).hashes()
     if not len(words):
         return words
     n = min(k, len(words))
