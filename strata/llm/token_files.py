@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.columns import table
-from strata.llm.tokenizing import piece_ids, pretokens, tokenizer_file
+from strata.llm.tokenizing import tokenizer_file, word_ids
 from strata.workdir import new_work_dir
 
 END_ID = 1
@@ -35,10 +35,10 @@ SLICE = 256
 
 def _encoded(contents: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, segment, before = piece_ids(contents), TaskContext.get().partitionId(), 0
+        pieces, segment, before = word_ids(contents), TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in (whole.slice(i, SLICE) for i in range(0, len(whole), SLICE)):
-                ids, ends = pieces.texts([pretokens(t or "") for t in batch["text"].to_pylist()])
+                ids, ends = pieces.texts([(t or "").replace("\n", " ").split(" ") for t in batch["text"].to_pylist()])
                 ids = np.insert(ids, ends, end_id)
                 ends = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
                 yield pa.RecordBatch.from_arrays(

@@ -21,6 +21,13 @@ import numpy as np
 CACHED_PIECES = 1_000_000
 
 
+# Byte-level tokenizer files write bytes as characters: printable ones as
+# themselves, the others in order from 256 on.
+_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = sorted(set(range(256)) - set(_SHOWN))
+BYTE_CHARACTERS = {b: chr(b) for b in _SHOWN} | {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The contents of a tokenizer file; ``folder`` defaults to TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -42,10 +49,7 @@ def byte_encoder(contents: str) -> Callable[[str], np.ndarray]:
     import tiktoken
 
     spec = json.loads(contents)
-    # The file writes bytes as characters: printable ones as themselves, the rest from 256 on.
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = sorted(set(range(256)) - set(shown))
-    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    byte = {c: b for b, c in BYTE_CHARACTERS.items()}
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(map(byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
     split = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -53,6 +57,47 @@ def byte_encoder(contents: str) -> Callable[[str], np.ndarray]:
     return lambda text: coder.encode_to_numpy(text, allowed_special="all")
 
 
+# How the files write the UTF-8 bytes of a letter, for the letters of Latin scripts.
+_LATIN_END = "\u0250"
+_LATIN = {c: "".join(BYTE_CHARACTERS[b] for b in chr(c).encode()) for c in range(0x80, ord(_LATIN_END))}
+
+
+def word_encoder(contents: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes words by a tokenizer file that drops white space.
+
+    If the tokenizer lower-cases and keeps letters apart from punctuation, words
+    of Latin letters, with or without a comma or full stop at the end, go to its
+    merge model directly; all others take the whole way.
+    """
+    coder = tokenizer(contents)
+    model = coder.model
+
+    def whole(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in coder.encode_batch_fast(words, add_special_tokens=False)]
+
+    def direct(word: str) -> list[int] | None:
+        word = word.lower()
+        letters = word[:-1] if word[-1:] in (",", ".") else word
+        if not letters.isalpha() or max(letters) >= _LATIN_END:
+            return None
+        ids = [t.id for t in model.tokenize(letters.translate(_LATIN))]
+        return ids if letters is word else ids + stops[word[-1]]
+
+    stops = dict(zip(",.", whole([",", "."])))
+    probes = ["The", "\u00c9tat,", "stra\u00dfe.", "extraordinarily", "a\u00f1os", "x"]
+    if [direct(p) for p in probes] != whole(probes):
+        return whole
+
+    def encode(words: list[str]) -> list[list[int]]:
+        coded = [direct(w) for w in words]
+        rest = [i for i, c in enumerate(coded) if c is None]
+        for i, ids in zip(rest, whole([words[i] for i in rest])):
+            coded[i] = ids
+        return coded
+
+    return encode
+
+
 _RUN = re.compile(r"\s\s|\0")
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
@@ -99,10 +144,9 @@ class PieceIds:
 
 
 @functools.lru_cache(maxsize=1)
-def piece_ids(contents: str) -> PieceIds:
-    """The ids of pieces by a tokenizer file; the worker's tasks share the table."""
-    coder = tokenizer(contents)
-    return PieceIds(lambda new: [e.ids for e in coder.encode_batch_fast(new, add_special_tokens=False)])
+def word_ids(contents: str) -> PieceIds:
+    """The ids of words by a tokenizer file; the worker's tasks share the table."""
+    return PieceIds(word_encoder(contents))
 
 
 @functools.lru_cache(maxsize=1)
