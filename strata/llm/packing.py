@@ -7,7 +7,7 @@ window, is packed with the remains of the others by multiway differencing
 many windows as needed, and the two partitions with the largest differences
 are merged again and again, full windows of one with empty ones of the other,
 which leaves nearly equal windows.  If one exceeds the capacity, remainders are
-first cut into smaller pieces, and then the number of windows rises.
+cut into smaller pieces, and then the number of windows rises.
 
 Only the last windows of a block can hold much padding, so padding does not
 depend on the amount of data.  Nothing is shuffled.  A null text is empty and
@@ -31,7 +31,9 @@ from strata.llm.columns import table
 from strata.llm.tokenizing import byte_encoder, tokenizer_file
 
 WINDOW, END_ID, BLOCK = 1024, 0, 512
-SLACK = 0.01
+# Tried in turn: the part of a window that pieces of remainders may fill, and the
+# share of windows to add to the least possible number.
+ATTEMPTS = ((2, 0.04), (4, 0.02))
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 )
@@ -76,15 +78,16 @@ def pack_remainders(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
     number of windows.
     """
     least = math.ceil(lengths.sum() / capacity)
-    for most in (capacity, capacity // 2, capacity // 4, capacity // 8):
+    for parts, slack in ATTEMPTS:
+        most = max(1, capacity // parts)
         cuts = -(-lengths // most)
         owner = np.repeat(np.arange(len(lengths)), cuts)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
         size = lengths[owner] // cuts[owner] + (nth < lengths[owner] % cuts[owner])
-        for windows in sorted({least, least + math.ceil(least * SLACK)}):
-            window, longest = balanced_windows(size, windows)
-            if longest <= capacity:
-                return owner, size, window, windows
+        windows = least + int(least * slack)
+        window, longest = balanced_windows(size, windows)
+        if longest <= capacity:
+            break
     while longest > capacity:
         windows += 1
         window, longest = balanced_windows(size, windows)

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from strata.workdir import new_work_dir
 
 END_ID = 1
 SCHEMA = "doc_id long, segment int, start long, n_tokens long, ids array<int>"
-SLICE = 256
+SLICE = 1024
 
 
 def _encoded(contents: str, end_id: int):
@@ -38,7 +39,8 @@ def _encoded(contents: str, end_id: int):
         pieces, segment, before = word_ids(contents), TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in (whole.slice(i, SLICE) for i in range(0, len(whole), SLICE)):
-                ids, ends = pieces.texts([(t or "").replace("\n", " ").split(" ") for t in batch["text"].to_pylist()])
+                text = pc.fill_null(batch["text"], "")
+                ids, ends = pieces.texts(pc.split_pattern(pc.replace_substring(text, "\n", " "), " "))
                 ids = np.insert(ids, ends, end_id)
                 ends = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
                 yield pa.RecordBatch.from_arrays(
@@ -79,7 +81,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = rows.groupBy("segment").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("segment", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
-    return rows.join(offsets, "segment").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    # One row a file, so it fits every task; the ids stay where they are read.
+    return rows.join(F.broadcast(offsets), "segment").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:

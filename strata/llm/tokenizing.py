@@ -13,9 +13,10 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 
 # Pieces that a worker remembers: about 200 bytes each.
 CACHED_PIECES = 1_000_000
@@ -58,6 +59,7 @@ def byte_encoder(contents: str) -> Callable[[str], np.ndarray]:
 
 
 # How the files write the UTF-8 bytes of a letter, for the letters of Latin scripts.
+_MARKS = ".,;:!?&%$#*"
 _LATIN_END = "\u0250"
 _LATIN = {c: "".join(BYTE_CHARACTERS[b] for b in chr(c).encode()) for c in range(0x80, ord(_LATIN_END))}
 
@@ -66,8 +68,8 @@ def word_encoder(contents: str) -> Callable[[list[str]], list[list[int]]]:
     """Encodes words by a tokenizer file that drops white space.
 
     If the tokenizer lower-cases and keeps letters apart from punctuation, words
-    of Latin letters, with or without a comma or full stop at the end, go to its
-    merge model directly; all others take the whole way.
+    of Latin letters, with or without punctuation behind them, go to its merge
+    model directly; all others take the whole way.
     """
     coder = tokenizer(contents)
     model = coder.model
@@ -75,16 +77,17 @@ def word_encoder(contents: str) -> Callable[[list[str]], list[list[int]]]:
     def whole(words: list[str]) -> list[list[int]]:
         return [e.ids for e in coder.encode_batch_fast(words, add_special_tokens=False)]
 
+    @functools.cache
+    def marks(run: str) -> list[int]:
+        return whole([run])[0] if run else []
+
     def direct(word: str) -> list[int] | None:
-        word = word.lower()
-        letters = word[:-1] if word[-1:] in (",", ".") else word
-        if not letters.isalpha() or max(letters) >= _LATIN_END:
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha() or max(letters) >= _LATIN_END or len(word) - len(letters) > 3:
             return None
-        ids = [t.id for t in model.tokenize(letters.translate(_LATIN))]
-        return ids if letters is word else ids + stops[word[-1]]
+        return [t.id for t in model.tokenize(letters.lower().translate(_LATIN))] + marks(word[len(letters) :])
 
-    stops = dict(zip(",.", whole([",", "."])))
-    probes = ["The", "\u00c9tat,", "stra\u00dfe.", "extraordinarily", "a\u00f1os", "x"]
+    probes = ["The", "\u00c9tat,", "stra\u00dfe.&&", "extraordinarily!!", "a\u00f1os", "x"]
     if [direct(p) for p in probes] != whole(probes):
         return whole
 
@@ -124,23 +127,27 @@ class PieceIds:
         self.index: dict[str, int] = {}
         self.ids, self.ends = array("i"), array("q", [0])
 
-    def texts(self, cut: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def texts(self, cut: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, end of each text in them) for texts cut into pieces."""
         if len(self.index) > self.limit:
             self._clear()
-        new = [piece for piece in set().union(*cut) if piece not in self.index]
-        if new:
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            for coded in self.encode(new):
-                self.ids.extend(coded)
-                self.ends.append(len(self.ids))
-        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(cut)), np.int64, sum(map(len, cut)))
+        pieces = cut.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        at = np.fromiter(map(self.index.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(at < 0)
+        new = [distinct[i] for i in missing]
+        at[missing] = np.arange(len(self.index), len(self.index) + len(new))
+        self.index.update(zip(new, at[missing].tolist()))
+        for coded in self.encode(new):
+            self.ids.extend(coded)
+            self.ends.append(len(self.ids))
+        at = at[pieces.indices.to_numpy()]
         bounds = np.frombuffer(self.ends, np.int64)
         first = bounds[at]
         lengths = bounds[at + 1] - first
         ends = np.concatenate([[0], np.cumsum(lengths)])
         source = np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])
-        return np.frombuffer(self.ids, np.int32)[source], ends[np.cumsum([len(c) for c in cut])]
+        return np.frombuffer(self.ids, np.int32)[source], ends[np.cumsum(cut.value_lengths().to_numpy())]
 
 
 @functools.lru_cache(maxsize=1)
