@@ -4,9 +4,10 @@ Texts are read as words: runs of letters and digits in lower case.  Spaced
 seeds look at windows of ``SPAN`` words through fixed masks that ignore some
 of the positions, so a window still hashes alike when the ignored words
 differ.  The hashes of all document windows meet those of the benchmark's
-windows.  Around each hit the item is laid over the document at that offset
-and compared word by word: an overlap counts when some ``window`` consecutive
-words of the item hold at least ``min_equal`` equal ones.
+windows.  Around each hit the item is laid over the document and compared word
+by word: an overlap counts when some ``window`` consecutive words of the item
+around the hit hold at least ``min_equal`` equal ones.  What a hit carries is
+bounded by ``window``, however long the item or the document is.
 
 The benchmark side is broadcast in slices of at most ``SLICE_WORDS`` words, one
 pass over the documents a slice, so its size never decides whether it fits.
@@ -31,9 +32,7 @@ SPAN = 8
 # Positions of a window that each mask looks at.
 MASKS = ((0, 1, 2, 5, 6, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 4, 5, 7))
 WINDOW, MIN_EQUAL = 13, 10
-# Of an item, every so many windows are looked up; a document is looked up at every word.
-STRIDE = 3
-SLICE_WORDS = 1_000_000
+SLICE_WORDS = 100_000
 
 
 def _word_hashes(text: Column) -> Column:
@@ -49,22 +48,22 @@ def _seeds(words: Column, start: Column) -> Column:
     )
 
 
-def _starts(words: Column, stride: int = 1) -> Column:
-    """The windows' first words; null if there is no window."""
-    return F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(stride)))
-
-
-def _looked_up(rows: DataFrame, words: str, stride: int = 1) -> DataFrame:
+def _looked_up(rows: DataFrame, words: str) -> DataFrame:
     """``rows`` with ``at`` and ``seed``, one row for each mask of each window."""
-    at = rows.select("*", F.explode(_starts(F.col(words), stride)).alias("at"))
+    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
+    at = rows.select("*", F.explode(starts).alias("at"))
     return at.select("*", F.explode(_seeds(F.col(words), F.col("at"))).alias("seed"))
 
 
 def _best_window(equal: Column, width: Column) -> Column:
     """The most equal words in any ``width`` consecutive words of an item; equal: 0 or 1 a word."""
-    sums = F.aggregate(equal, F.array(F.lit(0)), lambda acc, e: F.concat(acc, F.array(F.element_at(acc, -1) + e)))
-    return F.array_max(
-        F.transform(F.sequence(width, F.size(equal)), lambda i: F.get(sums, i) - F.get(sums, i - width))
+    return F.aggregate(
+        equal,
+        F.array(F.lit(0)),
+        lambda sums, e: F.concat(sums, F.array(F.element_at(sums, -1) + e)),
+        lambda sums: F.array_max(
+            F.transform(F.sequence(width, F.size(sums) - 1), lambda i: F.get(sums, i) - F.get(sums, i - width))
+        ),
     )
 
 
@@ -75,42 +74,44 @@ def benchmark_overlaps(
 
     Returns one row per document, item and offset: doc_id, item_id,
     ``doc_word`` (the word of the document at which the item's first word would
-    lie; negative if the document starts inside the item), ``item_words`` and
-    ``equal_words`` of the whole item at that place.
+    lie; negative if the document starts inside the item) and ``equal_words``,
+    the most equal words in any ``window`` consecutive ones.
     """
     shared_dir(docs.sparkSession)
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SPAN)
     total = items.agg(F.sum(F.size("item"))).first()[0] or 0
     slices = int(total // slice_words) + 1
     looked_up = _looked_up(docs.select("doc_id", _word_hashes(F.col("text")).alias("words")), "words")
-    shift, under = F.col("at") - F.col("item_at"), F.least(F.col("at") - F.col("item_at"), F.lit(0))
+    lead = F.least("at", F.lit(window - SPAN))
+    start = F.col("at") - F.col("lead")
     found = []
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(slices)) == k)
-        seeds = _looked_up(part, "item", STRIDE).withColumnRenamed("at", "item_at")
+        seeds = _looked_up(part, "item").select(
+            "item_id", "seed", F.col("at").alias("item_at"), lead.alias("lead"),
+            F.slice("item", F.col("at") - lead + 1, lead + window).alias("around"),
+        )
         hits = looked_up.join(F.broadcast(seeds), "seed").select(
             "doc_id",
             "item_id",
-            "item",
-            shift.alias("doc_word"),
-            F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item") + under).alias("overlap"),
+            (F.col("at") - F.col("item_at")).alias("doc_word"),
+            "around",
+            F.least(start, F.lit(0)).alias("before"),
+            F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("around")).alias("overlap"),
         )
         # Stored, so that the comparison below stays out of the join over all windows.
-        found.append(hits.distinct().checkpoint(eager=True))
+        found.append(hits.checkpoint(eager=True))
     equal = F.transform(
-        "item",
-        lambda word, i: F.coalesce((F.get("overlap", i + F.least("doc_word", F.lit(0))) == word).cast("int"), F.lit(0)),
+        "around", lambda word, i: F.coalesce((F.get("overlap", i + F.col("before")) == word).cast("int"), F.lit(0))
     )
-    width = F.least(F.lit(window), F.size("item"))
-    return (
-        reduce(DataFrame.unionAll, found)
-        .withColumn("equal", equal)
-        .where(_best_window(F.col("equal"), width) >= width - (window - min_equal))
-        .select(
-            "doc_id", "item_id", "doc_word", F.size("item").alias("item_words"),
-            F.aggregate("equal", F.lit(0), lambda total, e: total + e).alias("equal_words"),
-        )
+    width = F.least(F.lit(window), F.size("around"))
+    compared = reduce(DataFrame.unionAll, found).select(
+        "doc_id", "item_id", "doc_word", _best_window(equal, width).alias("equal"), width.alias("width")
+    )
+    overlaps = compared.groupBy("doc_id", "item_id", "doc_word").agg(
+        F.max("equal").alias("equal_words"), F.max("width").alias("width")
     )
+    return overlaps.where(F.col("equal_words") >= F.col("width") - (window - min_equal)).drop("width")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_equal: int = MIN_EQUAL) -> DataFrame:

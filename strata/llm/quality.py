@@ -58,23 +58,28 @@ def _features(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: text_features(t or "").tobytes())
 
 
-def telling(features: list[np.ndarray], unfit: np.ndarray) -> np.ndarray:
-    """Marks the features whose frequency surely differs between the two classes."""
-    counts = []
-    for side in (True, False):
-        held = [f for f, u in zip(features, unfit) if u == side]
-        counts.append((np.bincount(np.concatenate(held), minlength=BUCKETS) + 0.5, len(held) + 1))
-    (a, n), (b, m) = counts
-    return np.abs(np.log(a / n) - np.log(b / m)) >= SURE * np.sqrt(1 / a + 1 / b)
-
-
-def fit(features: list[np.ndarray], unfit: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression over the telling features;
-    both classes weigh the same."""
-    weights, bias = np.zeros(BUCKETS, np.float32), 0.0
+def telling(features: list[np.ndarray], kinds: np.ndarray) -> np.ndarray:
+    """Marks the features whose frequency surely differs between fit documents
+    (kind 0) and those of any other kind."""
+
+    def counted(kind: int) -> tuple[np.ndarray, int]:
+        held = [f for f, k in zip(features, kinds) if k == kind]
+        return np.bincount(np.concatenate(held), minlength=BUCKETS) + 0.5, len(held) + 1
+
+    (b, m), chosen = counted(0), np.zeros(BUCKETS, bool)
+    for kind in set(kinds.tolist()) - {0}:
+        a, n = counted(kind)
+        chosen |= np.abs(np.log(a / n) - np.log(b / m)) >= SURE * np.sqrt(1 / a + 1 / b)
+    return chosen
+
+
+def fit(features: list[np.ndarray], kinds: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression over the telling features
+    that tells fit documents (kind 0) from all others; both sides weigh the same."""
+    weights, bias, unfit = np.zeros(BUCKETS, np.float32), 0.0, kinds > 0
     if unfit.all() or not unfit.any():
         return weights, bias
-    chosen = telling(features, unfit)
+    chosen = telling(features, kinds)
     features = [f[chosen[f]] for f in features]
     share = np.where(unfit, 0.5 / unfit.mean(), 0.5 / (1 - unfit.mean())) / len(unfit)
     flat, text = np.concatenate(features), np.repeat(np.arange(len(features)), [len(f) for f in features])
@@ -110,6 +115,8 @@ def _strength(hosts: DataFrame, overall: float) -> float:
     n, total, squares = hosts.agg(
         F.count(F.lit(1)), F.sum("n"), F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - overall, 2))
     ).first()
+    if not n:
+        return 1e6
     between = (squares - (n - 1) * spread) / total
     return float(np.clip(spread / between - 1, 1, 1e6)) if between > 0 else 1e6
 
@@ -128,7 +135,7 @@ def judge_documents(
     kinds = labels.groupBy("doc_id").agg(F.max(F.when(F.col("toxic") == 1, 2).when(unfit, 1).otherwise(0)).alias("kind"))
     sample = balanced_sample(docs.select("doc_id", "text").join(kinds, "doc_id"), "kind", max_training)
     rows = sample.select("kind", F.pandas_udf(_features, "binary")("text").alias("f")).collect()
-    weights, bias = fit([np.frombuffer(r.f, np.int32) for r in rows], np.array([r.kind > 0 for r in rows], bool))
+    weights, bias = fit([np.frombuffer(r.f, np.int32) for r in rows], np.array([r.kind for r in rows], int))
     overall = labels.agg(F.coalesce(F.avg(unfit.cast("double")), F.lit(0.0))).first()[0]
     overall = min(max(overall, 1e-6), 1 - 1e-6)
     odds = lambda p: F.log(p / (1 - p))

@@ -44,8 +44,9 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def shard_records(records: DataFrame, key: str, weights: Sequence[float], bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``records`` with ``shard`` (int) and ``slot`` (long, gapless from 0 in each shard).
 
-    ``records`` must not have columns of these names.
+    They replace columns of these names.
     """
+    records = records.drop("shard", "slot")
     bucket, first = free_names(records, "bucket", "first")
     # The bucket depends on the whole row, so that rows with equal keys spread as well.
     n_buckets = max(1, records.count() // (bucket_rows * len(weights)) + 1)

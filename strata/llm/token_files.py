@@ -71,6 +71,7 @@ def write_token_files(docs: DataFrame, path: str, contents: str, end_id: int = E
         .mapInArrow(_encoded(contents, end_id), SCHEMA)
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.create.index", "true")
+        .option("compression", "snappy")
         .orc(path)
     )
 
@@ -91,7 +92,7 @@ def with_checksum(tokens: DataFrame) -> DataFrame:
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["ids"]
-            values, ends = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
+            values, ends = lists.values.to_numpy(zero_copy_only=False).view("<u4"), lists.offsets.to_numpy()
             sums = [zlib.crc32(values[i:j]) for i, j in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["start"], batch["n_tokens"], pa.array(sums, pa.int64())],

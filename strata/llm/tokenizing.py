@@ -83,9 +83,10 @@ def word_encoder(contents: str) -> Callable[[list[str]], list[list[int]]]:
 
     def direct(word: str) -> list[int] | None:
         letters = word.rstrip(_MARKS)
-        if not letters.isalpha() or max(letters) >= _LATIN_END or len(word) - len(letters) > 3:
+        low, run = letters.lower(), word[len(letters) :]
+        if not low.isalpha() or max(low) >= _LATIN_END or len(run) > 3:
             return None
-        return [t.id for t in model.tokenize(letters.lower().translate(_LATIN))] + marks(word[len(letters) :])
+        return [t.id for t in model.tokenize(low.translate(_LATIN))] + marks(run)
 
     probes = ["The", "\u00c9tat,", "stra\u00dfe.&&", "extraordinarily!!", "a\u00f1os", "x"]
     if [direct(p) for p in probes] != whole(probes):
