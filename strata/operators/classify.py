@@ -49,7 +49,7 @@ def train_and_predict(rows: DataFrame, labeled: DataFrame, held_out: F.Column, s
         F.avg((F.col("y") == 0).cast("double")).alias("baseline"),
     ).first()
     majority = indexer.labels[0]
-    use_model = acc["model"] is not None and acc["model"] >= acc["baseline"]
+    use_model = acc["model"] is None or acc["model"] >= acc["baseline"]
     if not use_model:
         return rows.select("id", F.lit(majority).alias("predicted_type"))
     model = nb.fit(data)

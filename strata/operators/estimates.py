@@ -1,6 +1,6 @@
 """Estimates with bounded error: distinct counts, quantiles, heavy hitters, sampled rates.
 
-Sketches (HyperLogLog++, Greenwald-Khanna) are merged map-side and shuffled as
+Sketches (theta, Greenwald-Khanna) are merged map-side and shuffled as
 small binary states, so hot groups never reach a single task whole.
 """
 
@@ -14,33 +14,19 @@ from pyspark.sql import functions as F
 from strata.functions.columns import fill_locations
 from strata.schema import LOCATION_COLUMNS
 
-# Relative standard deviation of the distinct-count sketch (about 16k registers).
-DISTINCT_RSD = 0.01
-# Estimates at or below this are replaced by an exact count of their group.
-EXACT_BELOW = 2_000
+# Binary logarithm of the hashes a distinct-count sketch keeps (error below 1%).
+LG_SKETCH_ENTRIES = 14
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_by(df: DataFrame, key: str, value: str) -> DataFrame:
     """Rows and estimated distinct non-null ``value`` per ``key``.
 
-    Groups whose estimate is at most ``exact_below`` are recounted exactly
-    (their rows are few by construction), so small groups carry no error and
-    large ones stay within a few ``rsd`` of the truth.
+    A theta sketch keeps the smallest hashes it sees, so it counts exactly while
+    they all fit and estimates from their spread beyond, in the same pass.
     """
-    est = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(value, rsd).cast("double").alias("est"),
-    )
-    small = [r[0] for r in est.where(F.col("est") <= exact_below).select(key).collect()]
-    if not small:
-        return est.withColumnRenamed("est", f"est_{value}s")
-    exact = (
-        df.where(F.col(key).isin(*small))
-        .groupBy(key)
-        .agg(F.count_distinct(value).cast("double").alias("exact"))
-    )
-    return est.join(F.broadcast(exact), key, "left").select(
-        key, "n_rows", F.coalesce("exact", "est").alias(f"est_{value}s")
+    sketch = F.theta_sketch_agg(value, LG_SKETCH_ENTRIES)
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.theta_sketch_estimate(sketch).cast("double").alias(f"est_{value}s")
     )
 
 

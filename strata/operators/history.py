@@ -62,7 +62,8 @@ def consecutive_pairs(reduced: DataFrame, columns: Sequence[str] = SOURCE_COLUMN
     Returns ``(pairs, ids)`` where ``pairs`` has ``to_load``, ``from_load``,
     ``id``, flags ``in_a`` / ``in_b`` and ``a_<col>`` / ``b_<col>`` for each
     column: one row per pair of consecutive loads in which the id occurs in at
-    least one.  It is computed with one window per id ordered by load (lag and
+    least one.  ``ids`` lists the stored loads; without it, loads that hold no id
+    are not seen.  It is computed with one window per id ordered by load (lag and
     lead), not a self-join: after the per-(load, id) reduction an id holds at
     most one row per load, so no window partition grows with the data.
     """
@@ -106,9 +107,9 @@ def _changed(columns=SOURCE_COLUMNS):
     return ~same_values([c for c in columns if c != "id"], "a_", "b_")
 
 
-def change_feed_keyed(reduced: DataFrame) -> DataFrame:
+def change_feed_keyed(reduced: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """Inserts, deletes and update pre/post images between consecutive loads."""
-    joined, _ = consecutive_pairs(reduced)
+    joined, _ = consecutive_pairs(reduced, ids=ids)
     vals = [c for c in SOURCE_COLUMNS if c != "id"]
 
     def image(prefix, kind):
@@ -128,9 +129,9 @@ def change_feed_keyed(reduced: DataFrame) -> DataFrame:
     return out.select(*SOURCE_COLUMNS, "change_type", "from_load", "to_load")
 
 
-def load_change_summary(reduced: DataFrame) -> DataFrame:
+def load_change_summary(reduced: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """Inserted, deleted, updated and unchanged ids per consecutive pair."""
-    joined, ids = consecutive_pairs(reduced)
+    joined, ids = consecutive_pairs(reduced, ids=ids)
     in_a, in_b = F.col("in_a"), F.col("in_b")
     both = in_a & in_b
     counts = joined.groupBy("from_load", "to_load").agg(
@@ -147,9 +148,9 @@ def load_change_summary(reduced: DataFrame) -> DataFrame:
     )
 
 
-def openings_and_closures(reduced: DataFrame) -> DataFrame:
+def openings_and_closures(reduced: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """Ids that appeared (under their new country) or vanished (under their old one)."""
-    joined, _ = consecutive_pairs(reduced, columns=["id", "country"])
+    joined, _ = consecutive_pairs(reduced, columns=["id", "country"], ids=ids)
     in_a, in_b = F.col("in_a"), F.col("in_b")
     country = F.when(in_b, blank_to("b_country")).otherwise(blank_to("a_country"))
     return (
@@ -159,15 +160,15 @@ def openings_and_closures(reduced: DataFrame) -> DataFrame:
     )
 
 
-def renamed_breweries(reduced: DataFrame) -> DataFrame:
-    joined, _ = consecutive_pairs(reduced, columns=["id", "name"])
+def renamed_breweries(reduced: DataFrame, ids: list[int] | None = None) -> DataFrame:
+    joined, _ = consecutive_pairs(reduced, columns=["id", "name"], ids=ids)
     return joined.where(
         F.col("in_a") & F.col("in_b") & ~F.col("a_name").eqNullSafe(F.col("b_name"))
     ).select("to_load", "id", F.col("a_name").alias("old_name"), F.col("b_name").alias("new_name"))
 
 
-def type_change_flows(reduced: DataFrame) -> DataFrame:
-    joined, _ = consecutive_pairs(reduced, columns=["id", "brewery_type"])
+def type_change_flows(reduced: DataFrame, ids: list[int] | None = None) -> DataFrame:
+    joined, _ = consecutive_pairs(reduced, columns=["id", "brewery_type"], ids=ids)
     return (
         joined.where(
             F.col("in_a") & F.col("in_b") & ~F.col("a_brewery_type").eqNullSafe(F.col("b_brewery_type"))

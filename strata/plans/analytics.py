@@ -18,6 +18,7 @@ from strata.operators.graph import connected_components
 from strata.operators.history import one_row_per_key
 from strata.schema import LOAD, SOURCE_COLUMNS
 from strata.sources.tables import brewery_loads, brewery_types, rows_of_load
+from strata.workdir import shared_dir
 
 
 def _rows(spark, data_dir, load_id):
@@ -89,9 +90,10 @@ def shared_contact_clusters(spark: SparkSession, data_dir: str, load_id: int | N
 def brewery_type_classifier(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
     """Predict every brewery's type from its name, trained on breweries with a
     documented type; ids ending in 0, 1 or 2 are held out of training."""
-    rows = breweries_of_load(spark, data_dir, load_id).select("id", "name", "brewery_type")
-    codes = [r[0] for r in brewery_types(spark, data_dir).select("type_code").limit(10_001).collect()]
-    labeled_flag = F.col("brewery_type").isin(*codes)
+    shared_dir(spark)
+    rows = breweries_of_load(spark, data_dir, load_id).select("id", "name", "brewery_type").checkpoint(eager=True)
+    codes = [r[0] for r in brewery_types(spark, data_dir).select("type_code").collect()]
+    labeled_flag = F.coalesce(F.col("brewery_type").isin(*codes), F.lit(False))
     held = labeled_flag & F.substring("id", -1, 1).isin("0", "1", "2")
     labeled = rows.where(labeled_flag).select("id", F.col("brewery_type").alias("label"), held.alias("held"))
     pred = train_and_predict(rows.select("id", "name"), labeled.select("id", "label", "held"), F.col("held"))

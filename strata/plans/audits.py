@@ -43,9 +43,7 @@ def coordinate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per load whose brewery type is not a documented type code."""
     codes_df = brewery_types(spark, data_dir).select("type_code")
-    codes = [r[0] for r in codes_df.limit(100_001).collect()]
-    if len(codes) > 100_000:
-        raise ValueError("the documented type list is unexpectedly large")
+    codes = [r[0] for r in codes_df.collect()]
     return Q.type_conformance(brewery_loads(spark, data_dir), codes)
 
 

@@ -22,7 +22,7 @@ def reduced_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_feed_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net inserts, deletes and update images by id between consecutive loads."""
-    return H.change_feed_keyed(reduced_loads(spark, data_dir))
+    return H.change_feed_keyed(reduced_loads(spark, data_dir), load_ids(brewery_loads(spark, data_dir)))
 
 
 def change_feed_unkeyed(spark: SparkSession, data_dir: str, load_a: int | None = None, load_b: int | None = None) -> DataFrame:
@@ -36,22 +36,22 @@ def change_feed_unkeyed(spark: SparkSession, data_dir: str, load_a: int | None =
 
 def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted, deleted, updated and unchanged ids per pair of consecutive loads."""
-    return H.load_change_summary(reduced_loads(spark, data_dir))
+    return H.load_change_summary(reduced_loads(spark, data_dir), load_ids(brewery_loads(spark, data_dir)))
 
 
 def openings_and_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries that appeared and vanished per country between consecutive loads."""
-    return H.openings_and_closures(reduced_loads(spark, data_dir))
+    return H.openings_and_closures(reduced_loads(spark, data_dir), load_ids(brewery_loads(spark, data_dir)))
 
 
 def renamed_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries whose name changed between consecutive loads."""
-    return H.renamed_breweries(reduced_loads(spark, data_dir))
+    return H.renamed_breweries(reduced_loads(spark, data_dir), load_ids(brewery_loads(spark, data_dir)))
 
 
 def type_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of brewery type transitions between consecutive loads."""
-    return H.type_change_flows(reduced_loads(spark, data_dir))
+    return H.type_change_flows(reduced_loads(spark, data_dir), load_ids(brewery_loads(spark, data_dir)))
 
 
 def brewery_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slowly changing history rebuilt from all loads (see ``brewery_history_scd2``
     in ``strata.plans.refresh`` for the stored, incremental form)."""
-    return H.history_runs(reduced_loads(spark, data_dir))
+    return H.history_runs(reduced_loads(spark, data_dir), load_ids(brewery_loads(spark, data_dir)))
 
 
 # --- Reference SQL over the stored tables -------------------------------------

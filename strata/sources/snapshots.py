@@ -32,8 +32,6 @@ META = "_snapshot.json"
 # Rows one task writes into one file of a partitioned table before a
 # partition value is split over several tasks.
 ROWS_PER_FILE = 2_000_000
-# Partition values over that size handled by an explicit (broadcast) split list.
-MAX_SPLIT_VALUES = 100_000
 
 
 class SnapshotError(RuntimeError):
@@ -115,14 +113,11 @@ def spread_by_partition(df: DataFrame, partition_by: Sequence[str], rows_per_fil
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(stats["total"] / rows_per_file))
     if stats["hot"] == 0:
         return df.repartition(n_tasks, *cols)
-    if stats["hot"] > MAX_SPLIT_VALUES:
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(max(1, math.ceil(stats["total"] / rows_per_file / n_tasks))))
-        return df.repartition(n_tasks, *cols, salt)
     hot = sizes.where(F.col("_n") > rows_per_file).select(
         *[F.col(c).alias(f"_h_{c}") for c in cols], F.ceil(F.col("_n") / rows_per_file).alias("_k")
     )
     cond = [df[c].eqNullSafe(hot[f"_h_{c}"]) for c in cols]
-    joined = df.join(F.broadcast(hot), cond, "left")
+    joined = df.join(hot, cond, "left")
     salt = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.coalesce(F.col("_k"), F.lit(1)))
     return joined.repartition(n_tasks, *[df[c] for c in cols], salt).select(*[df[c] for c in df.columns])
 
@@ -158,7 +153,7 @@ def write_version(
     """Store ``df`` as a new version of ``table`` and return its number.
 
     ``version`` defaults to one more than the highest stored (1 for a new
-    table) and must exceed it.  With ``skip_empty`` an empty ``df`` stores
+    table) and must not be stored yet.  With ``skip_empty`` an empty ``df`` stores
     nothing and returns None.  ``num_files`` fixes the number of output files;
     otherwise a partitioned write is spread by ``spread_by_partition``.  The
     row count is observed during the write itself.  ``extra`` is saved in the
@@ -173,8 +168,8 @@ def write_version(
     top = existing[-1] if existing else 0
     if version is None:
         version = top + 1
-    if version <= top:
-        raise SnapshotError(f"version {version} is not newer than stored version {top} of {table}")
+    if version in existing:
+        raise SnapshotError(f"version {version} of {table} is already stored")
     staging = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     fs, staging_path = _fs(spark, staging)
     try:

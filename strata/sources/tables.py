@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from strata.schema import LOAD, RAW_COLUMNS
 
-# Upper bound on the number of stored loads handled as plain metadata on the
-# driver (load ids are one small row per daily load).
-MAX_LOADS = 100_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -43,11 +39,8 @@ def declared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ids(df: DataFrame, column: str = LOAD) -> list[int]:
-    """Sorted distinct load ids of ``df``; bounded metadata, checked in size."""
-    ids = [r[0] for r in df.select(column).distinct().where(F.col(column).isNotNull()).collect()]
-    if len(ids) > MAX_LOADS:
-        raise ValueError(f"{len(ids)} loads exceed the supported {MAX_LOADS}")
-    return sorted(ids)
+    """Sorted distinct load ids of ``df``: one number per daily load."""
+    return sorted(r[0] for r in df.select(column).distinct().where(F.col(column).isNotNull()).collect())
 
 
 def latest_load_id(df: DataFrame, column: str = LOAD) -> int | None:
@@ -62,13 +55,3 @@ def rows_of_load(df: DataFrame, load_id: int | None = None, column: str = LOAD)
     if load_id is None:
         return df.limit(0)
     return df.where(F.col(column) == F.lit(load_id))
-
-
-def next_load_map(ids: list[int]):
-    """Column expression mapping each load id to the next stored one (NULL for the last)."""
-    if len(ids) < 2:
-        return None
-    pairs = []
-    for a, b in zip(ids, ids[1:]):
-        pairs += [F.lit(a), F.lit(b)]
-    return F.create_map(*pairs)

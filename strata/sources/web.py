@@ -65,25 +65,26 @@ def fetch_pages(
     first_page: int = 1,
     first_wave: int = 16,
     max_wave: int = 1024,
-    max_pages: int | None = 1_000_000,
+    max_pages: int | None = None,
     staging: str | None = None,
 ) -> DataFrame:
     """All responses of every source from ``first_page`` up to and including its end page.
 
-    ``max_pages`` bounds the pages requested per source, so a service that
-    never returns an end page cannot page forever: a source still open past it
-    is reported by an error, never silently cut.
+    ``max_pages``, if given, bounds the pages requested per source, so a service
+    that never returns an end page cannot page forever: a source still open
+    after that many pages is reported by an error, never silently cut.
     """
     staging = staging or new_work_dir(spark, "fetch")
     _ship_by_value(fetch)
     open_sources = list(sources)
     lo, size, wave_no = first_page, first_wave, 0
     while open_sources:
-        hi = lo + size
-        if max_pages is not None and hi - first_page > max_pages:
+        hi = lo + size if max_pages is None else min(lo + size, first_page + max_pages)
+        if hi == lo:
             raise RuntimeError(f"sources {open_sources[:10]} did not end within {max_pages} pages")
-        requests = spark.createDataFrame([(s, p) for s in open_sources for p in range(lo, hi)], "source bigint, page int")
-        n_tasks = max(1, min(len(open_sources) * size, spark.sparkContext.defaultParallelism * 4))
+        pages = F.explode(F.sequence(F.lit(lo), F.lit(hi - 1))).alias("page")
+        requests = spark.createDataFrame([(s,) for s in open_sources], "source bigint").select("source", pages)
+        n_tasks = max(1, min(len(open_sources) * (hi - lo), spark.sparkContext.defaultParallelism * 4))
         wave = requests.repartition(n_tasks).mapInPandas(_wave_fetcher(fetch, per_page), RESPONSE_SCHEMA)
         wave.write.parquet(f"{staging}/wave={wave_no}")
         stored = spark.read.schema(RESPONSE_SCHEMA).parquet(f"{staging}/wave={wave_no}")
