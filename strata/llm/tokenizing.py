@@ -79,14 +79,19 @@ def word_encoder(contents: str) -> Callable[[list[str]], list[list[int]]]:
 
     @functools.cache
     def marks(run: str) -> list[int]:
-        return whole([run])[0] if run else []
+        return whole([run])[0]
 
     def direct(word: str) -> list[int] | None:
         letters = word.rstrip(_MARKS)
         low, run = letters.lower(), word[len(letters) :]
-        if not low.isalpha() or max(low) >= _LATIN_END or len(run) > 3:
+        if not low.isalpha() or len(run) > 3:
             return None
-        return [t.id for t in model.tokenize(low.translate(_LATIN))] + marks(run)
+        if not low.isascii():
+            if max(low) >= _LATIN_END:
+                return None
+            low = low.translate(_LATIN)
+        ids = [t.id for t in model.tokenize(low)]
+        return ids + marks(run) if run else ids
 
     probes = ["The", "\u00c9tat,", "stra\u00dfe.&&", "extraordinarily!!", "a\u00f1os", "x"]
     if [direct(p) for p in probes] != whole(probes):

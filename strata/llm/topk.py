@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.columns import table
 
-K, PIVOTS, EVERY, SCALE = 20, 48, 20, 64
+K, PIVOTS, EVERY, SCALE = 20, 32, 20, 64
 BLOCK_QUERIES, BLOCK_VECTORS = 1024, 8192
 STEP = 256
 SCHEMA = "query_id long, vec_id long, score long"
@@ -64,7 +64,7 @@ def _best(query_id: int, q: np.ndarray, bound: np.ndarray, floor: float, x: np.n
             order = np.lexsort((ids[at], -scores))[:k]
             at, scores = at[order], scores[order]
             floor = max(floor, scores[-1])
-        left, step = left[bound[left] >= floor], step * 4
+        left, step = left[bound[left] >= floor], step * 16
     order = np.lexsort((ids[at], -scores))
     return at[order], scores[order]
 
@@ -73,9 +73,14 @@ def _search(pivots: np.ndarray, k: int):
     width = pivots.shape[1]
 
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        if not len(queries) or not len(vectors):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         q, x, ids = _matrix(queries["v"], width), _matrix(vectors["v"], width), vectors["id"].to_numpy()
         q_norms, x_norms = (q**2).sum(axis=1), (x**2).sum(axis=1)
         to_q, to_x = _distances(q, q_norms, pivots), _distances(x, x_norms, pivots)
+        if max(q_norms.max(), x_norms.max()) < 1 << 24:
+            # No product, nor any part of its sum, exceeds what single precision holds exactly.
+            q, x = q.astype(np.float32), x.astype(np.float32)
         found, apart, gap = [], np.empty(len(x), np.float32), np.empty(len(x), np.float32)
         for i, query_id in enumerate(queries["id"]):
             apart.fill(0)
@@ -86,8 +91,8 @@ def _search(pivots: np.ndarray, k: int):
             slack = 1 + 1e-5 * (x_norms + q_norms[i])
             bound = (q_norms[i] + x_norms - apart.astype(float) ** 2) / 2 + slack
             at, scores = _best(query_id, q[i], bound, queries["floor"].iat[i], x, ids, k)
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at], "score": scores.astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            found.append(np.stack([np.full(len(at), query_id), ids[at], scores.astype(np.int64)], axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["query_id", "vec_id", "score"])
 
     return search
 
