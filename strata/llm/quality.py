@@ -133,8 +133,11 @@ def judge_documents(
     shared_dir(docs.sparkSession)
     unfit = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False))
     kinds = labels.groupBy("doc_id").agg(F.max(F.when(F.col("toxic") == 1, 2).when(unfit, 1).otherwise(0)).alias("kind"))
-    sample = balanced_sample(docs.select("doc_id", "text").join(kinds, "doc_id"), "kind", max_training)
-    rows = sample.select("kind", F.pandas_udf(_features, "binary")("text").alias("f")).collect()
+    # Only the texts of sampled ids move; there are about max_training ids, so they can be broadcast.
+    chosen = balanced_sample(kinds.join(docs.select("doc_id"), "doc_id", "left_semi"), "kind", max_training)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    features = sample.select("doc_id", "kind", F.pandas_udf(_features, "binary")("text").alias("f"))
+    rows = features.groupBy("doc_id", "kind").agg(F.max("f").alias("f")).collect()
     weights, bias = fit([np.frombuffer(r.f, np.int32) for r in rows], np.array([r.kind for r in rows], int))
     overall = labels.agg(F.coalesce(F.avg(unfit.cast("double")), F.lit(0.0))).first()[0]
     overall = min(max(overall, 1e-6), 1 - 1e-6)
