@@ -34,16 +34,22 @@ def one_row_per_key(
     """One row per ``keys``: the latest ``latest``, then the first by ``columns``
     in byte order with NULL last.  Rows with a NULL ``id`` are ignored.
 
-    Written as ``min(struct(sort key, payload))`` per key: a hash-partitioned
-    aggregate with map-side partial aggregation, so a key repeated on a huge
-    number of rows is collapsed before the shuffle rather than sorted in one task.
+    Written as the ``min`` of one struct per key, from which the columns are read
+    back, so each value moves once.  Partial aggregation before the shuffle
+    collapses a key repeated on a huge number of rows.
     """
-    keys = list(keys)
-    payload = [c for c in list(columns) + list(keep) if c not in keys]
-    order = ([latest_first_key(latest)] if latest else []) + nulls_last_key(columns)
-    best = F.min(F.struct(F.struct(*order).alias("k"), F.struct(*payload).alias("p"))).alias("best")
+    keys, columns = list(keys), list(columns)
+    order = {c: part for c, part in zip(columns, nulls_last_key(columns)) if c not in keys}
+    parts = [part.alias(f"c{i}") for i, part in enumerate(order.values())]
+    extra = F.struct(F.lit(0).alias("none"), *[F.col(c) for c in keep if c not in keys and c not in order])
+    first = [latest_first_key(latest).alias("latest")] if latest else []
+    best = F.min(F.struct(*first, *parts, extra.alias("extra"))).alias("best")
     reduced = df.where(F.col("id").isNotNull()).groupBy(*keys).agg(best)
-    return reduced.select(*keys, *[F.col(f"best.p.{c}").alias(c) for c in payload])
+    return reduced.select(
+        *keys,
+        *[F.col(f"best.c{i}.v").alias(c) for i, c in enumerate(order)],
+        *[F.col(f"best.extra.{c}").alias(c) for c in keep if c not in keys and c not in order],
+    )
 
 
 def _load_rank(ids: list[int]):
@@ -213,22 +219,16 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     in byte order, NULL last; ``listed`` tells whether the id is in the newest load.
     """
     top = load_ids(df)[-1:] or [None]
-    key = F.struct(
-        (-F.col(LOAD)).alias("l"),
-        latest_first_key("line_updated_at").alias("t"),
-        *nulls_last_key(SOURCE_COLUMNS),
-    )
-    payload = F.struct(*[F.col(c) for c in SOURCE_COLUMNS if c != "id"], F.col(LOAD))
-    reduced = (
-        df.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min(F.struct(key.alias("k"), payload.alias("p"))).alias("best"))
-    )
+    columns = [c for c in SOURCE_COLUMNS if c != "id"]
+    parts = [part.alias(c) for c, part in zip(columns, nulls_last_key(columns))]
+    key = F.struct((-F.col(LOAD)).alias("load"), latest_first_key("line_updated_at").alias("latest"), *parts)
+    reduced = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(key).alias("best"))
+    load = -F.col("best.load")
     return reduced.select(
         "id",
-        *[F.col(f"best.p.{c}").alias(c) for c in SOURCE_COLUMNS if c != "id"],
-        F.col(f"best.p.{LOAD}").alias(LOAD),
-        (F.col(f"best.p.{LOAD}") == F.lit(top[0])).alias("listed"),
+        *[F.col(f"best.{c}.v").alias(c) for c in columns],
+        load.alias(LOAD),
+        (load == F.lit(top[0])).alias("listed"),
     )
 
 

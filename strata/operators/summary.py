@@ -131,8 +131,8 @@ def gold_report(gold: DataFrame) -> DataFrame:
 
     top_group ranks (location, type) rows, not city totals; country frequency
     counts summary rows, not summed counts.  Ties go to the first keys in byte
-    order, NULL last.  The four branches share one summary aggregate, which
-    Spark computes once and reuses.
+    order, NULL last.  All four branches read ``gold``, so pass a stored or
+    checkpointed summary.
     """
     keys = order_keys(SUMMARY_KEYS)
     top = gold.orderBy(F.col(SUMMARY_MEASURE).desc(), *keys).limit(1).select(

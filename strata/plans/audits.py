@@ -147,8 +147,8 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, load_id: int | None = Non
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: raw rows, validation, curated rows, summary groups and total.
 
-    The curated rows and summary are built for all loads in the same plan;
-    one scan feeds both aggregates.
+    Every layer is counted on its own, each with its own scan, so that the
+    comparison can find a layer that loses or repeats rows.
     """
     raw = brewery_loads(spark, data_dir)
     raw_stats = raw.groupBy(LOAD).agg(

@@ -17,6 +17,7 @@ from strata.plans.layers import summary_of
 from strata.schema import LOAD
 from strata.sources.sizing import broadcast_if_small
 from strata.sources.tables import brewery_loads, brewery_types, load_ids, rows_of_load
+from strata.workdir import shared_dir
 
 
 def _load(spark, data_dir, load_id):
@@ -80,8 +81,9 @@ def country_frequency(spark: SparkSession, data_dir: str, load_id: int | None =
 
 def gold_report(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
     """The report's four answers (top group, most and least frequent country,
-    distinct cities) as one small table."""
-    return S.gold_report(gold_summary(spark, data_dir, load_id))
+    distinct cities) as one small table.  The summary is computed once."""
+    shared_dir(spark)
+    return S.gold_report(gold_summary(spark, data_dir, load_id).checkpoint(eager=True))
 
 
 def gold_top_k(spark: SparkSession, data_dir: str, load_id: int | None = None, k: int = 10) -> DataFrame:

@@ -125,3 +125,15 @@ def test_snapshot_plus_change_feed_gives_next_snapshot(spark):
         after = before.exceptAll(removed).unionByName(added)
         want = red.where(F.col(LOAD) == b).select(*SOURCE_COLUMNS)
         assert after.exceptAll(want).count() == 0 and want.exceptAll(after).count() == 0
+
+
+def test_latest_record_of_every_id(spark):
+    rows = [(1, "a", "old", 9), (2, "a", "late", 5), (2, "a", "early", 1), (1, "b", "only", 0), (2, None, "x", 0)]
+    got = sorted((r.id, r.name, r.load_id, r.listed) for r in H.latest_per_key(loads(spark, rows)).collect())
+    assert got == [("a", "late", 2, True), ("b", "only", 1, False)]
+
+
+def test_reduction_keeps_extra_columns(spark):
+    rows = [(1, "a", "A", 5), (1, "a", "A", 7)]
+    red = H.one_row_per_key(loads(spark, rows), keep=("line_updated_at",))
+    assert [(r.name, r.line_updated_at.minute) for r in red.collect()] == [("A", 7)]
