@@ -1,26 +1,30 @@
 """Finds passages of benchmark items in documents, also when words were replaced.
 
 Texts are read as words: runs of letters and digits in lower case.  Spaced
-seeds look at windows of ``SPAN`` words through fixed masks that ignore some
-of the positions, so a window still hashes alike when the ignored words
-differ.  The hashes of all document windows meet those of the benchmark's
-windows.  Around each hit the item is laid over the document and compared word
+seeds look at up to ``SPAN`` consecutive words through masks that ignore some
+of the positions, so a place still hashes alike when the ignored words
+differ.  The masks are chosen so that every overlap that counts has a place
+where one of them meets equal words alone, whichever words were replaced.  The
+hashes of all places in documents meet those of the benchmark.
+Around each hit the item is laid over the document and compared word
 by word: an overlap counts when some ``window`` consecutive words of the item
 around the hit hold at least ``min_equal`` equal ones.  What a hit carries is
 bounded by ``window``, however long the item or the document is.
 
 The benchmark side is broadcast in slices of at most ``SLICE_WORDS`` words, one
 pass over the documents a slice, so its size never decides whether it fits.
+Items shorter than ``window`` need coarser masks and get passes of their own.
 Documents are never shuffled, only their hits are.
 
 Items with fewer than ``SPAN`` words prove nothing and match nothing; for items
 shorter than ``window`` all but ``window - min_equal`` of their words must be
-equal.  Null and empty texts match nothing.  Repeated rows are found each.
+equal, and those with no more words than that match nothing.  Null and empty texts match nothing.  Repeated rows are found each.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +33,8 @@ from strata.llm.columns import table
 from strata.workdir import shared_dir
 
 SPAN = 8
-# Positions of a window that each mask looks at.
-MASKS = ((0, 1, 2, 5, 6, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 4, 5, 7))
+# Masks look at as many words as they can while no more than this many are needed.
+MOST_MASKS = 8
 WINDOW, MIN_EQUAL = 13, 10
 SLICE_WORDS = 100_000
 
@@ -41,18 +45,40 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.hash(w))
 
 
-def _seeds(words: Column, start: Column) -> Column:
-    """The hashes of the window at ``start``, one a mask."""
-    return F.array(
-        *[F.xxhash64(F.lit(k), *[F.get(words, start + i) for i in mask]) for k, mask in enumerate(MASKS)]
-    )
-
-
-def _looked_up(rows: DataFrame, words: str) -> DataFrame:
-    """``rows`` with ``at`` and ``seed``, one row for each mask of each window."""
-    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
-    at = rows.select("*", F.explode(starts).alias("at"))
-    return at.select("*", F.explode(_seeds(F.col(words), F.col("at"))).alias("seed"))
+def seed_masks(length: int, replaced: int) -> list[tuple[int, ...]]:
+    """Masks, each the positions it looks at, of which one fits between the
+    replaced words wherever ``replaced`` of ``length`` words were replaced."""
+    # Of several equal parts, one holds at most its share of the replaced words.
+    parts = max(1, length // SPAN)
+    length, replaced = length // parts, replaced // parts
+    for looked_at in range(min(SPAN, length - replaced), 0, -1):
+        left = {frozenset(p) for p in combinations(range(length), replaced)}
+        fits = {}
+        for rest in combinations(range(1, min(SPAN, length)), looked_at - 1):
+            mask = (0, *rest)
+            places = [{at + i for i in mask} for at in range(length - mask[-1])]
+            fits[mask] = {p for p in left if any(p.isdisjoint(place) for place in places)}
+        masks = []
+        while left and len(masks) < MOST_MASKS:
+            masks.append(max(fits, key=lambda mask: len(fits[mask] & left)))
+            left -= fits[masks[-1]]
+        if not left:
+            return masks
+    raise ValueError(f"nothing is left to compare when {replaced} of {length} words are replaced")
+
+
+def _looked_up(rows: DataFrame, words: str, masks: list[tuple[int, ...]]) -> DataFrame:
+    """``rows`` with ``at`` and ``seed``, one row for each mask at each place where it fits."""
+    ends = F.size(words) - min(mask[-1] for mask in masks)
+    at = rows.select("*", F.explode(F.when(ends > 0, F.sequence(F.lit(0), ends - 1))).alias("at"))
+    seeds = [
+        F.when(
+            F.col("at") + mask[-1] < F.size(words),
+            F.xxhash64(F.lit(k), *[F.get(words, F.col("at") + i) for i in mask]),
+        )
+        for k, mask in enumerate(masks)
+    ]
+    return at.select("*", F.explode(F.array(*seeds)).alias("seed"))
 
 
 def _best_window(equal: Column, width: Column) -> Column:
@@ -78,29 +104,39 @@ def benchmark_overlaps(
     the most equal words in any ``window`` consecutive ones.
     """
     shared_dir(docs.sparkSession)
-    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SPAN)
-    total = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    slices = int(total // slice_words) + 1
-    looked_up = _looked_up(docs.select("doc_id", _word_hashes(F.col("text")).alias("words")), "words")
-    lead = F.least("at", F.lit(window - SPAN))
-    start = F.col("at") - F.col("lead")
+    replaced = window - min_equal
+    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item")).where(
+        F.size("item") >= max(SPAN, replaced + 1)
+    )
+    short = F.size("item") < window
+    groups = items.groupBy(short.alias("short")).agg(
+        F.sum(F.size("item")).alias("words"), F.min(F.size("item")).alias("least")
+    ).collect() or [{"short": False, "words": 0, "least": window}]
+    texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
     found = []
-    for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(slices)) == k)
-        seeds = _looked_up(part, "item").select(
-            "item_id", "seed", F.col("at").alias("item_at"), lead.alias("lead"),
-            F.slice("item", F.col("at") - lead + 1, lead + window).alias("around"),
-        )
-        hits = looked_up.join(F.broadcast(seeds), "seed").select(
-            "doc_id",
-            "item_id",
-            (F.col("at") - F.col("item_at")).alias("doc_word"),
-            "around",
-            F.least(start, F.lit(0)).alias("before"),
-            F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("around")).alias("overlap"),
-        )
-        # Stored, so that the comparison below stays out of the join over all windows.
-        found.append(hits.checkpoint(eager=True))
+    for group in groups:
+        masks = seed_masks(min(group["least"], window), replaced)
+        looked_up = _looked_up(texts, "words", masks)
+        # An overlap that holds the hit begins at most this many words before it.
+        lead = F.least("at", F.lit(window - 1 - min(mask[-1] for mask in masks)))
+        start = F.col("at") - F.col("lead")
+        slices = int(group["words"] // slice_words) + 1
+        for k in range(slices):
+            part = items.where((short == group["short"]) & (F.pmod(F.xxhash64("item"), F.lit(slices)) == k))
+            seeds = _looked_up(part, "item", masks).select(
+                "item_id", "seed", F.col("at").alias("item_at"), lead.alias("lead"),
+                F.slice("item", F.col("at") - lead + 1, lead + window).alias("around"),
+            )
+            hits = looked_up.join(F.broadcast(seeds), "seed").select(
+                "doc_id",
+                "item_id",
+                (F.col("at") - F.col("item_at")).alias("doc_word"),
+                "around",
+                F.least(start, F.lit(0)).alias("before"),
+                F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("around")).alias("overlap"),
+            )
+            # Stored, so that the comparison below stays out of the join over all places.
+            found.append(hits.checkpoint(eager=True))
     equal = F.transform(
         "around", lambda word, i: F.coalesce((F.get("overlap", i + F.col("before")) == word).cast("int"), F.lit(0))
     )

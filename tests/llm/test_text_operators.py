@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.decontaminate import benchmark_overlaps, decontaminate
+from strata.llm.decontaminate import benchmark_overlaps, decontaminate, seed_masks
 from strata.llm.line_dedup import LineRuns, drop_shared_lines
 from strata.llm.near_dedup import banding, drop_near_duplicates, least_matches, near_duplicates
 from strata.llm.sharding import shard_of, shard_records
@@ -138,6 +139,26 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(len(clean)), 900, 901, 902} and kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("length, replaced", [(13, 3), (8, 3), (10, 3), (13, 0), (13, 6), (20, 5)])
+def test_a_mask_fits_between_replaced_words_wherever_they_are(length, replaced):
+    masks = seed_masks(length, replaced)
+    for gone in combinations(range(length), replaced):
+        assert any({at + i for i in mask}.isdisjoint(gone) for mask in masks for at in range(length - mask[-1]))
+
+
+def test_every_way_to_replace_words_of_a_passage_is_found(spark):
+    rnd = random.Random(3)
+    long, short = words(rnd, 13), words(rnd, 8)
+    texts = [
+        (n, " ".join(words(rnd, 9) + ["replaced" if i in gone else w for i, w in enumerate(item)] + end))
+        for n, item in enumerate((long, short)) for gone in combinations(range(len(item)), 3) for end in ([], words(rnd, 9))
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(long)), (1, " ".join(short))], "item_id long, text string")
+    found = benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.doc_word) for r in found) == [(i, n, 9) for i, (n, _) in enumerate(texts)]
+
+
 def test_shards_follow_weights_and_a_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(20_000).select(F.col("id").alias("key"), F.lit("a").alias("bucket"), F.lit(5).alias("slot"))
     rows = keys.unionAll(keys.limit(50)).unionAll(spark.sql("select null, 'a', 5 from range(40)"))
