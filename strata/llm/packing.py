@@ -31,9 +31,9 @@ from strata.llm.columns import table
 from strata.llm.tokenizing import byte_encoder, tokenizer_file
 
 WINDOW, END_ID, BLOCK = 1024, 0, 512
-# Tried in turn: the part of a window that pieces of remainders may fill, and the
-# share of windows to add to the least possible number.
-ATTEMPTS = ((2, 0.04), (4, 0.02))
+# Pieces of remainders may fill a half of a window, then a quarter, then an eighth;
+# each is tried with the least possible number of windows and with this share more.
+PARTS, SLACK = (2, 4, 8), 0.01
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 )
@@ -78,16 +78,16 @@ def pack_remainders(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
     number of windows.
     """
     least = math.ceil(lengths.sum() / capacity)
-    for parts, slack in ATTEMPTS:
+    for parts in PARTS:
         most = max(1, capacity // parts)
         cuts = -(-lengths // most)
         owner = np.repeat(np.arange(len(lengths)), cuts)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
         size = lengths[owner] // cuts[owner] + (nth < lengths[owner] % cuts[owner])
-        windows = least + int(least * slack)
-        window, longest = balanced_windows(size, windows)
-        if longest <= capacity:
-            break
+        for windows in (least, least + math.ceil(least * SLACK)):
+            window, longest = balanced_windows(size, windows)
+            if longest <= capacity:
+                return owner, size, window, windows
     while longest > capacity:
         windows += 1
         window, longest = balanced_windows(size, windows)

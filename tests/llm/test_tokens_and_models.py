@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm.language import codewords, predict_languages
-from strata.llm.packing import pack_documents
+from strata.llm.packing import pack_documents, pack_remainders
 from strata.llm.quality import drop_unfit, judge_documents
 from strata.llm.token_counts import token_count
 from strata.llm.token_files import read_token_files, with_checksum, write_token_files
@@ -85,6 +85,13 @@ def test_packed_pieces_cover_every_text_once(docs, texts):
     assert len(sequences) * 1024 < 1.1 * total
 
 
+def test_short_texts_are_packed_with_little_padding():
+    lengths = np.random.default_rng(5).integers(1, 400, 512)
+    owner, size, window, windows = pack_remainders(lengths, 1024)
+    assert (np.bincount(owner, size) == lengths).all() and np.bincount(window, size).max() <= 1024
+    assert windows <= 1.01 * lengths.sum() / 1024 + 1
+
+
 def test_top_k_equals_brute_force_with_ties_and_repeated_rows(spark):
     rnd = np.random.default_rng(1)
     x = np.floor(rnd.normal(size=(700, 12)) * 6).astype(int)
