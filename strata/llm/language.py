@@ -71,9 +71,10 @@ def decode(margins: np.ndarray, code: np.ndarray) -> np.ndarray:
 def predict_languages(docs: DataFrame, training: DataFrame, max_training: int = MAX_TRAINING) -> DataFrame:
     """``docs`` (text and any other columns) with ``lang_pred``, ``score`` (0 to 1)
     and ``ambiguous``, which replace columns of these names; learns from
-    ``training`` (text, lang)."""
+    ``training`` (doc_id, text, lang)."""
     docs = docs.drop("lang_pred", "score", "ambiguous")
-    labelled = training.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # With their ids, copies of a text are drawn one by one.
+    labelled = training.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = balanced_sample(labelled, "lang", max_training).select("lang", F.pandas_udf(_profiles, "binary")("text").alias("p")).collect()
     languages = sorted({r.lang for r in sample})
     if not languages:

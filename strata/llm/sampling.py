@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
     """About ``size`` of ``rows``, equally many of each value of ``label`` as
-    far as there are enough; the same rows on every run."""
+    far as there are enough; the same rows on every run.
+
+    Rows are drawn by a hash of all their columns, so these should tell rows
+    apart: equal ones are drawn together.
+    """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     if not counts:
         return rows

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from strata.llm import language
 from strata.llm.language import codewords, predict_languages
 from strata.llm.packing import pack_documents, pack_remainders
 from strata.llm.quality import drop_unfit, judge_documents
@@ -122,6 +123,16 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
     assert all(len({tuple(row) for row in codewords(n)}) == n for n in (2, 4, 5, 40))
 
 
+def test_copies_of_a_text_are_drawn_one_by_one(spark, monkeypatch):
+    sizes = []
+    fit = language.fit_bits
+    monkeypatch.setattr(language, "fit_bits", lambda profiles, targets: sizes.append(len(profiles)) or fit(profiles, targets))
+    text = F.when(F.col("id") % 2 == 0, "the same words").otherwise("les mêmes mots")
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 2).cast("string").alias("lang"))
+    assert predict_languages(docs, docs, max_training=400).where("lang <> lang_pred").count() == 0
+    assert 300 < sizes[0] < 500
+
+
 def test_unfit_documents_are_found_among_those_without_labels(spark):
     docs = spark.read.parquet(data("sf0.1") + "/documents.parquet")
     labels = spark.read.parquet(data("sf0.1") + "/labels.parquet")
