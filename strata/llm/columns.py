@@ -26,6 +26,14 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def without_rows(docs: DataFrame, row: Column, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id, null or not, and hash ``row`` are in
+    ``gone`` (gone_id, gone_row)."""
+    gone = gone.distinct()
+    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (row == gone["gone_row"])
+    return docs.join(gone, same, "left_anti")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A to Z only."""
     only_ascii = F.octet_length(text) == F.char_length(text)

@@ -29,7 +29,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.columns import table
+from strata.llm.columns import table, without_rows
 from strata.workdir import shared_dir
 
 SPAN = 8
@@ -151,9 +151,14 @@ def benchmark_overlaps(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_equal: int = MIN_EQUAL) -> DataFrame:
-    """``docs`` without those that hold a passage of ``benchmark``."""
-    leaks = benchmark_overlaps(docs.select("doc_id", "text"), benchmark, window, min_equal).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without those that hold a passage of ``benchmark``.
+
+    Each row goes or stays by its own text, also if its id is null or repeated.
+    """
+    row = F.xxhash64("text")
+    key = F.struct(F.col("doc_id").alias("gone_id"), row.alias("gone_row"))
+    leaks = benchmark_overlaps(docs.select(key.alias("doc_id"), "text"), benchmark, window, min_equal)
+    return without_rows(docs, row, leaks.select("doc_id.gone_id", "doc_id.gone_row"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

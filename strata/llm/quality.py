@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.columns import table
+from strata.llm.columns import table, without_rows
 from strata.llm.sampling import balanced_sample
 from strata.llm.shingles import Words
 from strata.workdir import shared_dir
@@ -122,11 +122,13 @@ def _strength(hosts: DataFrame, overall: float) -> float:
 
 
 def judge_documents(
-    docs: DataFrame, labels: DataFrame, host: Column, path: Column, max_training: int = MAX_TRAINING
+    docs: DataFrame, labels: DataFrame, host: Column, path: Column, max_training: int = MAX_TRAINING,
+    row: Column | None = None,
 ) -> DataFrame:
     """``docs`` (doc_id, text and the columns of ``host`` and ``path``) to doc_id,
     ``evidence`` (log likelihood ratio), ``host_share`` and ``path_share`` (the
-    shrunken unfit shares), ``unfit`` (posterior probability) and ``keep``.
+    shrunken unfit shares), ``unfit`` (posterior probability) and ``keep``; with
+    ``row``, a column of ``docs``, also that as ``row``.
 
     ``labels`` (doc_id, quality, toxic): a document with quality 0 or toxic 1 is unfit.
     """
@@ -147,7 +149,7 @@ def judge_documents(
     evidence = F.greatest(F.lit(-MAX_EVIDENCE), F.least(F.lit(MAX_EVIDENCE), F.col("evidence")))
     scored = docs.select(
         "doc_id", F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"),
-        _evidence(weights, bias)("text").alias("evidence"),
+        _evidence(weights, bias)("text").alias("evidence"), *([] if row is None else [row.alias("row")]),
     ).withColumn("evidence", evidence).checkpoint(eager=True)
     alone = sure(F.col("evidence") + odds(F.lit(overall)))
     paths = scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(alone).alias("total"))
@@ -160,13 +162,21 @@ def judge_documents(
     judged = scored.join(paths.drop("n", "total"), ["host", "path"]).withColumn(
         "unfit", sure(F.col("evidence") + odds(F.col("path_share")))
     )
-    return judged.select("doc_id", "evidence", "host_share", "path_share", "unfit", (F.col("unfit") < THRESHOLD).alias("keep"))
+    return judged.select(
+        "doc_id", "evidence", "host_share", "path_share", "unfit", (F.col("unfit") < THRESHOLD).alias("keep"),
+        *([] if row is None else ["row"]),
+    )
 
 
 def drop_unfit(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
-    """``docs`` without the documents judged unfit."""
-    unfit = judge_documents(docs, labels, host, path).where(~F.col("keep")).select("doc_id").distinct()
-    return docs.join(unfit, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without the documents judged unfit.
+
+    Each row goes or stays by its own judgement, also if its id is null or repeated.
+    """
+    # All that a judgement depends on; a null counts as empty there too.
+    row = F.xxhash64(*[F.coalesce(c.cast("string"), F.lit("")) for c in (F.col("text"), host, path)])
+    unfit = judge_documents(docs, labels, host, path, row=row).where(~F.col("keep"))
+    return without_rows(docs, row, unfit.select(F.col("doc_id").alias("gone_id"), F.col("row").alias("gone_row")))
 
 
 def source_and_section() -> tuple[Column, Column]:

@@ -159,6 +159,15 @@ def test_every_way_to_replace_words_of_a_passage_is_found(spark):
     assert sorted((r.doc_id, r.item_id, r.doc_word) for r in found) == [(i, n, 9) for i, (n, _) in enumerate(texts)]
 
 
+def test_rows_with_null_or_repeated_ids_leak_each_by_itself(spark):
+    rnd = random.Random(6)
+    item = " ".join(words(rnd, 20))
+    rows = [(None, item), (None, "clean"), (1, item), (1, "clean too"), (1, None), (2, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontaminate(docs, spark.createDataFrame([(0, item)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (1, "clean too"), (1, None)}
+
+
 def test_shards_follow_weights_and_a_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(20_000).select(F.col("id").alias("key"), F.lit("a").alias("bucket"), F.lit(5).alias("slot"))
     rows = keys.unionAll(keys.limit(50)).unionAll(spark.sql("select null, 'a', 5 from range(40)"))

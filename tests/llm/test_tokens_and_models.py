@@ -145,6 +145,19 @@ def test_unfit_documents_are_found_among_those_without_labels(spark):
     assert n[1] > 0.93 * n[0] > 100 and n[3] < 0.01 * n[2]
 
 
+def test_rows_with_null_or_repeated_ids_are_dropped_each_by_itself(spark):
+    # Made-up texts: fit and unfit ones share no word.
+    fit, unfit = "a calm walk along the river", "spam spam buy pills now"
+    docs = spark.createDataFrame(
+        [(i, unfit if i % 2 else fit, "s") for i in range(200)]
+        + [(None, fit, "s"), (None, unfit, "s"), (900, fit, "s"), (900, unfit, "s")],
+        "doc_id long, text string, source string",
+    )
+    labels = spark.range(200).selectExpr("id as doc_id", "cast(1 - id % 2 as int) as quality", "0 as toxic")
+    kept = drop_unfit(docs, labels, F.col("source"), F.col("source")).where("doc_id is null or doc_id = 900")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, fit), (900, fit)]
+
+
 def test_without_labels_or_texts_nothing_is_unfit(spark):
     rows = [(1, None, None), (1, None, None), (2, "", "s"), (3, "some words", "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
