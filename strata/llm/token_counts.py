@@ -2,9 +2,12 @@
 
 Every distinct pre-token is tokenized once and its number of tokens kept; a
 text's count is the sum over its pre-tokens.  The lookup happens where the
-texts are: each worker keeps a bounded table of the pre-tokens it has met, so
-nothing is shuffled, while a shuffled table would have to meet every pair of
-document and pre-token.  A null text counts as empty.
+texts are: each worker keeps a bounded table of the pre-tokens it has met, long
+ones aside, so nothing is shuffled, while a shuffled table would have to meet
+every pair of document and pre-token.
+
+A null or empty text has no tokens; texts may have any length.  Every row is
+counted by itself, repeated ones too, and an empty table gives none.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.columns import table, text_bytes
-from strata.llm.tokenizing import CACHED_PIECES, piece_counts, pretokens, tokenizer, tokenizer_file
+from strata.llm.tokenizing import CACHED_PIECES, LONG_PIECE, piece_counts, pretokens, tokenizer, tokenizer_file
 
 CONTEXT = 1024
 
@@ -41,6 +44,9 @@ def token_count(text: Column, contents: str) -> Column:
                     coded = coder.encode_batch_fast(new, add_special_tokens=False)
                     known.update(zip(new, map(len, coded)))
                 totals.append(sum(n * known[piece] for piece, n in frequencies.items()))
+                for piece in new:
+                    if len(piece) > LONG_PIECE:
+                        del known[piece]
             yield pd.Series(totals, dtype="int64")
 
     return count(text)

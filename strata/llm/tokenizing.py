@@ -18,8 +18,10 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 
-# Pieces that a worker remembers: about 200 bytes each.
-CACHED_PIECES = 1_000_000
+# What a worker remembers: pieces, at about 200 bytes each, and their characters, at up to 16.
+CACHED_PIECES, CACHED_CHARACTERS = 1_000_000, 16_000_000
+# Longer pieces are hardly met again.
+LONG_PIECE = 64
 
 
 # Byte-level tokenizer files write bytes as characters: printable ones as
@@ -46,7 +48,8 @@ def tokenizer(contents: str):
 @functools.lru_cache(maxsize=2)
 def byte_encoder(contents: str) -> Callable[[str], np.ndarray]:
     """The ids that a byte-level BPE tokenizer file gives a text, by an encoder
-    that works on its merge ranks and is several times faster."""
+    that works on its merge ranks and is several times faster.  It gives up on
+    very long white space, where the tokenizer itself takes over."""
     import tiktoken
 
     spec = json.loads(contents)
@@ -55,7 +58,14 @@ def byte_encoder(contents: str) -> Callable[[str], np.ndarray]:
     ranks = {bytes(map(byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
     split = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     coder = tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: coder.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return coder.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(tokenizer(contents).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 # How the files write the UTF-8 bytes of a letter, for the letters of Latin scripts.
@@ -121,8 +131,8 @@ def pretokens(text: str) -> list[str]:
 class PieceIds:
     """Encodes each distinct piece once and puts texts together from them.
 
-    The table of pieces starts anew beyond ``limit`` entries, which bounds its
-    memory; frequent pieces come back at once.
+    The table of pieces starts anew beyond ``limit`` entries or
+    ``CACHED_CHARACTERS``, which bounds its memory; frequent pieces come back at once.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = CACHED_PIECES):
@@ -131,11 +141,12 @@ class PieceIds:
 
     def _clear(self) -> None:
         self.index: dict[str, int] = {}
+        self.characters = 0
         self.ids, self.ends = array("i"), array("q", [0])
 
     def texts(self, cut: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, end of each text in them) for texts cut into pieces."""
-        if len(self.index) > self.limit:
+        if len(self.index) > self.limit or self.characters > CACHED_CHARACTERS:
             self._clear()
         pieces = cut.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -144,6 +155,7 @@ class PieceIds:
         new = [distinct[i] for i in missing]
         at[missing] = np.arange(len(self.index), len(self.index) + len(new))
         self.index.update(zip(new, at[missing].tolist()))
+        self.characters += sum(map(len, new))
         for coded in self.encode(new):
             self.ids.extend(coded)
             self.ends.append(len(self.ids))
