@@ -6,11 +6,12 @@ balanced sample of labelled documents, of which only features count whose
 frequency surely differs between fit and unfit ones.  It is a likelihood ratio: how much more
 probable the text is among unfit documents than among fit ones.
 
-The prior comes from where the document was found.  The unfit share of every
-path shrinks towards that of its host and a host's towards the overall share,
-the more the fewer documents there are.  How strongly hosts shrink is estimated
-from how much their shares really differ.  Evidence and prior give the
-posterior probability that the document is unfit.
+The prior comes from the other documents found at the same place.  The unfit
+share of every path shrinks towards that of its host and a host's towards the
+overall share, the more the fewer documents there are.  How strongly each level
+shrinks is estimated from how much its shares differ beyond what the spread of
+single documents explains.  Evidence and prior give the posterior probability
+that the document is unfit.
 
 A text without words gives no evidence, so its prior decides; without labels
 nothing is unfit.  A null host or path is a place like any other.  Every row
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from strata.llm.columns import table, without_rows
 from strata.llm.sampling import balanced_sample
 from strata.llm.shingles import Words
+from strata.sources.sizing import broadcast_if_small
 from strata.workdir import shared_dir
 
 BUCKETS = 1 << 18
@@ -38,6 +40,7 @@ SURE = 3.0
 ROUNDS, RATE, DECAY = 100, 0.5, 1e-4
 THRESHOLD = 0.5
 MAX_EVIDENCE = 12.0
+MOST_STRENGTH, LEAST_SHARE = 1e6, 1e-6
 
 
 def text_features(text: str) -> np.ndarray:
@@ -105,20 +108,45 @@ def _evidence(weights: np.ndarray, bias: float):
     return evidence
 
 
-def _shrunk(total: Column, n: Column, strength: float, towards: Column) -> Column:
-    return (total + towards * strength) / (n + strength)
+def _strength(groups: DataFrame) -> float:
+    """How many documents the share of the group above is worth to a group.
 
-
-def _strength(hosts: DataFrame, overall: float) -> float:
-    """How many documents the overall share is worth, from the spread of the hosts' shares."""
-    spread = overall * (1 - overall)
-    n, total, squares = hosts.agg(
-        F.count(F.lit(1)), F.sum("n"), F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - overall, 2))
+    ``groups`` holds the number, sum and sum of squares of the documents'
+    probabilities of every group, and number and sum of the group above it.  The
+    ratio of the variance within groups to that between them is returned.
+    """
+    n, total, up_n, up_total = (F.col(c) for c in ("n", "total", "up_n", "up_total"))
+    r = groups.agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("n").alias("docs"), F.sum(F.col("squares") - total * total / n).alias("within"),
+        F.sum(n * F.pow(total / n - up_total / up_n, 2)).alias("between"), F.sum(n * n / up_n).alias("lost"), F.sum(n / up_n).alias("above"),
     ).first()
-    if not n:
-        return 1e6
-    between = (squares - (n - 1) * spread) / total
-    return float(np.clip(spread / between - 1, 1, 1e6)) if between > 0 else 1e6
+    if not r.groups or r.docs - r.lost < 1e-9:
+        return MOST_STRENGTH
+    within = r.within / max(r.docs - r.groups, 1)
+    between = (r.between - (r.groups - r.above) * within) / (r.docs - r.lost)
+    return float(np.clip(within / between, 1, MOST_STRENGTH)) if between > 0 else MOST_STRENGTH
+
+
+def site_shares(scored: DataFrame, overall: float) -> DataFrame:
+    """``scored`` (host, path, ``alone``: a document's probability by itself) with the
+    unfit shares of host and path as the other documents there tell them."""
+    paths = scored.groupBy("host", "path").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("alone").alias("total"), F.sum(F.col("alone") * F.col("alone")).alias("squares")
+    )
+    hosts = paths.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
+    hosts = broadcast_if_small(hosts, materialize=True)
+    whole = hosts.agg(F.sum("n"), F.sum("total")).first()
+    host_strength = _strength(hosts.withColumns({"up_n": F.lit(whole[0] or 1), "up_total": F.lit(whole[1] or 0.0)}))
+    above = hosts.select("host", F.col("n").alias("up_n"), F.col("total").alias("up_total"))
+    paths = broadcast_if_small(paths.join(above, "host"), materialize=True)
+    path_strength = _strength(paths)
+    others = lambda total, n, strength, towards: (F.col(total) - F.col("alone") + towards * strength) / (F.col(n) - 1 + strength)
+    placed = scored.join(paths, ["host", "path"]).withColumn("host_share", others("up_total", "up_n", host_strength, F.lit(overall)))
+    placed = placed.withColumn("path_share", others("total", "n", path_strength, F.col("host_share")))
+    # Rounding may leave a share outside of the range of probabilities.
+    inside = lambda c: F.greatest(F.lit(LEAST_SHARE), F.least(F.lit(1 - LEAST_SHARE), F.col(c)))
+    placed = placed.withColumns({c: inside(c) for c in ("host_share", "path_share")})
+    return placed.drop("n", "total", "squares", "up_n", "up_total")
 
 
 def judge_documents(
@@ -127,7 +155,7 @@ def judge_documents(
 ) -> DataFrame:
     """``docs`` (doc_id, text and the columns of ``host`` and ``path``) to doc_id,
     ``evidence`` (log likelihood ratio), ``host_share`` and ``path_share`` (the
-    shrunken unfit shares), ``unfit`` (posterior probability) and ``keep``; with
+    unfit shares, shrunken and without the document itself), ``unfit`` (posterior probability) and ``keep``; with
     ``row``, a column of ``docs``, also that as ``row``.
 
     ``labels`` (doc_id, quality, toxic): a document with quality 0 or toxic 1 is unfit.
@@ -142,7 +170,7 @@ def judge_documents(
     rows = features.groupBy("doc_id", "kind").agg(F.max("f").alias("f")).collect()
     weights, bias = fit([np.frombuffer(r.f, np.int32) for r in rows], np.array([r.kind for r in rows], int))
     overall = labels.agg(F.coalesce(F.avg(unfit.cast("double")), F.lit(0.0))).first()[0]
-    overall = min(max(overall, 1e-6), 1 - 1e-6)
+    overall = min(max(overall, LEAST_SHARE), 1 - LEAST_SHARE)
     odds = lambda p: F.log(p / (1 - p))
     sure = lambda log_odds: 1 / (1 + F.exp(-log_odds))
 
@@ -151,17 +179,8 @@ def judge_documents(
         "doc_id", F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"),
         _evidence(weights, bias)("text").alias("evidence"), *([] if row is None else [row.alias("row")]),
     ).withColumn("evidence", evidence).checkpoint(eager=True)
-    alone = sure(F.col("evidence") + odds(F.lit(overall)))
-    paths = scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(alone).alias("total"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    strength = _strength(hosts, overall)
-    hosts = hosts.select("host", _shrunk(F.col("total"), F.col("n"), strength, F.lit(overall)).alias("host_share"))
-    paths = paths.join(hosts, "host").withColumn(
-        "path_share", _shrunk(F.col("total"), F.col("n"), strength, F.col("host_share"))
-    )
-    judged = scored.join(paths.drop("n", "total"), ["host", "path"]).withColumn(
-        "unfit", sure(F.col("evidence") + odds(F.col("path_share")))
-    )
+    alone = scored.withColumn("alone", sure(F.col("evidence") + odds(F.lit(overall))))
+    judged = site_shares(alone, overall).withColumn("unfit", sure(F.col("evidence") + odds(F.col("path_share"))))
     return judged.select(
         "doc_id", "evidence", "host_share", "path_share", "unfit", (F.col("unfit") < THRESHOLD).alias("keep"),
         *([] if row is None else ["row"]),

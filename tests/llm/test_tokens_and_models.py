@@ -15,7 +15,7 @@ import corpus_pipeline
 from strata.llm import language
 from strata.llm.language import codewords, predict_languages
 from strata.llm.packing import pack_documents, pack_remainders
-from strata.llm.quality import drop_unfit, judge_documents
+from strata.llm.quality import drop_unfit, judge_documents, site_shares
 from strata.llm.token_counts import token_count
 from strata.llm.token_files import read_token_files, with_checksum, write_token_files
 from strata.llm.tokenizing import tokenizer, tokenizer_file
@@ -27,6 +27,7 @@ ODD = [
     None, "", " ", "\n\n", "a  b", "a \n b", " lead", "trail ", "tab\tand nbsp  wide", "it's we'll 's", "\x00nul \x00",
     "x<|endoftext|>y <|endoftext|> z", "İstanbul ΣΑΣ ǅ ﬁne", "été été, É. straße!!", "漢字 かな 한국어", "🍺🍺 a🍺b 12345 3.14",
     "\x1c sep \x85 next", "WORD!!?? &&& *** a.b,c;d", "ŉ ª º ² ½ Ⅷ", "a" * 5000, "word " * 40_000,
+    " " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "漢字かな" * 500 + "\n" + "漢字" * 900,
 ]
 
 
@@ -145,6 +146,36 @@ def test_unfit_documents_are_found_among_those_without_labels(spark):
     assert n[1] > 0.93 * n[0] > 100 and n[3] < 0.01 * n[2]
 
 
+def test_bad_sites_show_among_many_small_ones(spark):
+    """Ten large hosts, two of them bad, one with a bad path, and thousands with one document each."""
+    rnd, rows = random.Random(7), []
+    for host in range(10):
+        for i in range(400):
+            path, bad = i % 4, 0.9 if host < 2 or (host == 5 and i % 4 == 0) else 0.01
+            rows.append((f"h{host}", f"p{path}", 0.97 if rnd.random() < bad else 0.02))
+    rows += [(f"small{i}", "p", 0.97 if rnd.random() < 0.03 else 0.02) for i in range(3000)]
+
+    def strength(level, above):
+        groups, ups = defaultdict(list), defaultdict(list)
+        for r in rows:
+            groups[r[:level]].append(r[2])
+            ups[r[:above]].append(r[2])
+        mean = {k: np.mean(v) for k, v in (groups | ups).items()}
+        within = sum(np.var(v) * len(v) for v in groups.values()) / (len(rows) - len(groups))
+        between = sum(len(v) * (mean[k] - np.mean(ups[k[:above]])) ** 2 for k, v in groups.items()) - (len(groups) - len(ups)) * within
+        return within / (between / (len(rows) - sum(len(v) ** 2 / len(ups[k[:above]]) for k, v in groups.items()))), groups
+
+    (host_strength, hosts), (path_strength, paths) = strength(1, 0), strength(2, 1)
+    got = site_shares(spark.createDataFrame(rows, "host string, path string, alone double"), 0.1).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        h, p = hosts[(r.host,)], paths[(r.host, r.path)]
+        host = (sum(h) - r.alone + 0.1 * max(1, host_strength)) / (len(h) - 1 + max(1, host_strength))
+        path = (sum(p) - r.alone + host * max(1, path_strength)) / (len(p) - 1 + max(1, path_strength))
+        assert (r.host_share, r.path_share) == pytest.approx((host, path))
+        assert (r.path_share > 0.7) == (r.host in ("h0", "h1") or (r.host, r.path) == ("h5", "p0"))
+
+
 def test_rows_with_null_or_repeated_ids_are_dropped_each_by_itself(spark):
     # Made-up texts: fit and unfit ones share no word.
     fit, unfit = "a calm walk along the river", "spam spam buy pills now"
