@@ -18,10 +18,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.plans import analytics, audits, changes, enrich, ingest, refresh, reports
+from strata.plans import analytics, audits, backfill, changes, enrich, ingest, refresh, reports
 from strata.streaming import jobs as streams
 
-MODULES = [reports, audits, changes, ingest, refresh, analytics, enrich, streams]
+MODULES = [reports, audits, changes, ingest, refresh, backfill, analytics, enrich, streams]
 
 
 def jobs() -> dict:

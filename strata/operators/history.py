@@ -54,12 +54,14 @@ def one_row_per_key(
 
 def _load_rank(ids: list[int]):
     """Map from load id to its position (0-based) among stored loads."""
+    if not ids:
+        return F.lit(None).cast("map<bigint,int>")
     return F.create_map(*[x for i, a in enumerate(ids) for x in (F.lit(a), F.lit(i))])
 
 
 def _load_at(ids: list[int], pos):
     """Load id at 0-based position ``pos`` (NULL outside the list)."""
-    return F.element_at(F.array(*[F.lit(a).cast("bigint") for a in ids]), pos + 1)
+    return F.get(F.array(*[F.lit(a).cast("bigint") for a in ids]).cast("array<bigint>"), pos)
 
 
 def consecutive_pairs(reduced: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, ids: list[int] | None = None):
@@ -259,3 +261,42 @@ def history_runs(reduced: DataFrame, ids: list[int] | None = None) -> DataFrame:
         _load_at(ids, F.col("p1")).alias("valid_to_load"),
         (F.col("p1") == F.lit(len(ids) - 1)).alias("is_current"),
     )
+
+
+def net_changes(reduced: DataFrame, load_a: int, load_b: int, ids: list[int] | None = None) -> DataFrame:
+    """One change per id that turns the rows of load A into those of load B.
+
+    ``change_type`` is insert, update or delete; the source columns are B's, for a
+    delete A's.  ``n_changes`` counts the steps between stored loads at which the
+    id changed, ``last_changed_load`` is the later load of the last such step.  An
+    id that ends as it began has no row.
+    """
+    if ids is None:
+        ids = load_ids(reduced)
+    span = [i for i in ids if load_a <= i <= load_b]
+    steps, _ = consecutive_pairs(reduced.where(F.col(LOAD).between(load_a, load_b)), ids=span)
+    changed = (F.col("in_a") != F.col("in_b")) | _changed()
+    counted = steps.where(changed).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.max("to_load").alias("last_changed_load")
+    )
+    vals = [c for c in SOURCE_COLUMNS if c != "id"]
+    side = lambda load, name: reduced.where(F.col(LOAD) == F.lit(load)).select("id", F.struct(*vals).alias(name))
+    both = side(load_a, "a").join(side(load_b, "b"), "id", "full").where(~F.col("a").eqNullSafe(F.col("b")))
+    kind = F.when(F.col("a").isNull(), "insert").when(F.col("b").isNull(), "delete").otherwise("update")
+    return both.select("id", F.coalesce("b", "a").alias("v"), kind.alias("change_type")).join(counted, "id").select(
+        "id", *[f"v.{c}" for c in vals], "change_type", "n_changes", "last_changed_load"
+    )
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """``rows`` (one per id) after ``changes`` from ``net_changes``."""
+    kept = rows.select(*SOURCE_COLUMNS).join(changes.select("id"), "id", "left_anti")
+    return kept.select(*SOURCE_COLUMNS).unionByName(changes.where("change_type <> 'delete'").select(*SOURCE_COLUMNS))
+
+
+def only_in_one(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The rows, null equal to null, that ``a`` and ``b`` hold in different numbers:
+    how many more (``surplus``) and in which (``found_in``)."""
+    sides = a.withColumn("surplus", F.lit(1)).unionByName(b.withColumn("surplus", F.lit(-1)))
+    rows = sides.groupBy(*a.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+    return rows.withColumn("found_in", F.when(F.col("surplus") > 0, "first").otherwise("second")).withColumn("surplus", F.abs("surplus"))

@@ -9,10 +9,12 @@ copies of an id within a load never double count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import history as H
-from strata.schema import SOURCE_COLUMNS
+from strata.schema import LOAD, SOURCE_COLUMNS
 from strata.sources.tables import brewery_loads, load_ids
+from strata.workdir import shared_dir
 
 
 def reduced_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,8 @@ def change_feed_unkeyed(spark: SparkSession, data_dir: str, load_a: int | None =
     df = brewery_loads(spark, data_dir)
     if load_a is None or load_b is None:
         ids = load_ids(df)
+        if len(ids) < 2:
+            return H.change_feed_unkeyed(df.limit(0), 0, 0)
         load_a, load_b = ids[-2], ids[-1]
     return H.change_feed_unkeyed(df, load_a, load_b)
 
@@ -70,6 +74,34 @@ def history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.history_runs(reduced_loads(spark, data_dir), load_ids(brewery_loads(spark, data_dir)))
 
 
+class ChangeError(RuntimeError):
+    """Changes don't lead from one load to the other."""
+
+
+def net_changes_over_range(
+    spark: SparkSession, data_dir: str, load_a: int | None = None, load_b: int | None = None
+) -> DataFrame:
+    """All that a copy of the directory as of load A needs to become load B (default: the
+    first and the newest), one change per id.
+
+    The changes are applied to load A before they are returned; ``ChangeError``
+    is raised if that doesn't give load B.
+    """
+    shared_dir(spark)
+    df = brewery_loads(spark, data_dir)
+    ids = load_ids(df)
+    reduced = reduced_loads(spark, data_dir)
+    load_a, load_b = ids[0] if load_a is None and ids else load_a, ids[-1] if load_b is None and ids else load_b
+    if len(ids) < 2 or load_a >= load_b:
+        return H.net_changes(reduced.limit(0), 0, 0, [])
+    changes = H.net_changes(reduced, load_a, load_b, ids).checkpoint(eager=True)
+    rows = lambda load: reduced.where(F.col(LOAD) == F.lit(load)).select(*SOURCE_COLUMNS)
+    wrong = H.only_in_one(H.apply_changes(rows(load_a), changes), rows(load_b)).first()
+    if wrong:
+        raise ChangeError(f"the changes from load {load_a} to {load_b} miss id {wrong['id']}")
+    return changes
+
+
 # --- Reference SQL over the stored tables -------------------------------------
 
 _ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in SOURCE_COLUMNS)
@@ -179,3 +211,14 @@ FROM z GROUP BY id, run
 """
 
 BREWERY_HISTORY_SCD2_SQL = HISTORY_RUNS_SQL
+
+NET_CHANGES_OVER_RANGE_SQL = f"""{_PAIRS},
+n AS (SELECT id, count(*) AS n_changes, max(to_load) AS last_changed_load FROM q WHERE in_a <> in_b OR changed GROUP BY id),
+first_rows AS (SELECT * FROM r WHERE load_id = (SELECT min(load_id) FROM brewery_loads)),
+last_rows AS (SELECT * FROM r WHERE load_id = (SELECT max(load_id) FROM brewery_loads))
+SELECT id, {", ".join(f"CASE WHEN b.load_id IS NULL THEN a.{c} ELSE b.{c} END AS {c}" for c in _VALS)},
+  CASE WHEN a.load_id IS NULL THEN 'insert' WHEN b.load_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+  n_changes, last_changed_load
+FROM first_rows a FULL OUTER JOIN last_rows b USING (id) JOIN n USING (id)
+WHERE a.load_id IS NULL OR b.load_id IS NULL OR NOT ({" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _VALS)})
+"""

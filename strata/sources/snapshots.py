@@ -249,14 +249,36 @@ def read_all(spark: SparkSession, table: str, version_column: str = "version") -
     return spark.read.schema(schema).option("basePath", table).parquet(table)
 
 
-def history(spark: SparkSession, table: str, version_column: str = "version") -> DataFrame:
-    """One row per stored version: number, commit time and rows (from the saved metadata)."""
-    rows = []
-    for v in list_versions(spark, table, version_column):
-        m = version_meta(spark, table, v, version_column)
-        rows.append((v, m["committed_at"], m["rows"]))
-    df = spark.createDataFrame(rows, "version bigint, committed_at string, n_rows bigint")
-    return df.withColumn("committed_at", F.to_timestamp("committed_at"))
+def replace_version(df: DataFrame, table: str, made: list[int], **options) -> int:
+    """Store ``df`` as the newest version and discard the ones listed in ``made``.
+
+    ``made`` lists the versions that the running job stored itself, and is left
+    with the new one.  Only these are ever removed, and only once the new version
+    is published, so a failed write keeps the table as it was.
+    """
+    version = write_version(df, table, skip_empty=False, **options)
+    for old in made:
+        fs, path = _fs(df.sparkSession, f"{table.rstrip('/')}/version={old}")
+        fs.delete(path, True)
+    made[:] = [version]
+    return version
+
+
+def version_sizes(spark: SparkSession, table: str, version_column: str = "version") -> DataFrame:
+    """Rows, data files and their bytes of every stored version.
+
+    Names and sizes come from listing the folders and rows from the files'
+    footers; no data is read.  Schema notes, markers and unfinished writes don't count.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(table)
+    number = F.regexp_extract("path", f"/{version_column}=(-?[0-9]+)/", 1).cast("bigint")
+    sizes = files.select(number.alias(version_column), "length").groupBy(version_column).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("n_bytes")
+    )
+    rows = read_all(spark, table, version_column).groupBy(version_column).agg(F.count(F.lit(1)).alias("n_rows"))
+    return sizes.join(rows, version_column, "left").select(
+        version_column, F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_files", "n_bytes"
+    )
 
 
 def restore(spark: SparkSession, table: str, version: int, version_column: str = "version", new_version: int | None = None) -> int:
