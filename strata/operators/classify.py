@@ -32,12 +32,15 @@ def train_and_predict(rows: DataFrame, labeled: DataFrame, held_out: F.Column, s
     """``rows``: one row per id with ``name``; ``labeled``: (id, label) for the ids
     with a known type.  Ids where ``held_out`` is true are never trained on.
 
-    Returns (id, predicted_type) for every id of ``rows``.
+    Returns (id, predicted_type) for every id of ``rows``; the type is null if
+    there is nothing to learn from.
     """
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import IndexToString, StringIndexer
 
     train_ids = labeled.where(~held_out)
+    if train_ids.isEmpty():
+        return rows.select("id", F.lit(None).cast("string").alias("predicted_type"))
     data = _features(rows.join(train_ids, "id"))
     indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="frequencyDesc").fit(data)
     data = indexer.transform(data)

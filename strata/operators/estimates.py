@@ -24,7 +24,8 @@ def approx_distinct_by(df: DataFrame, key: str, value: str) -> DataFrame:
     A theta sketch keeps the smallest hashes it sees, so it counts exactly while
     they all fit and estimates from their spread beyond, in the same pass.
     """
-    sketch = F.theta_sketch_agg(value, LG_SKETCH_ENTRIES)
+    # Sketches skip empty text, so every value gets a character in front.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), F.col(value).cast("string")), LG_SKETCH_ENTRIES)
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"), F.theta_sketch_estimate(sketch).cast("double").alias(f"est_{value}s")
     )

@@ -88,6 +88,7 @@ def nearby_pairs(rows: DataFrame, max_km: float = 0.2) -> DataFrame:
 def geo_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 40) -> DataFrame:
     """Group ids with valid coordinates into ``k`` regional clusters (k-means on
     points of the sphere in 3-D, so distances wrap around the date line).
+    Without such ids there are no clusters.
 
     Returns id, coordinates, cluster, the cluster centre (as latitude and
     longitude) and the great-circle distance to it.
@@ -99,6 +100,10 @@ def geo_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 40)
     x, y, z = _xyz()
     pts = pts.select("*", (x / EARTH_RADIUS_KM).alias("x"), (y / EARTH_RADIUS_KM).alias("y"), (z / EARTH_RADIUS_KM).alias("z"))
     feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
+    if pts.isEmpty():
+        return pts.selectExpr(
+            "id", "longitude", "latitude", "0 as cluster", "0d as centre_longitude", "0d as centre_latitude", "0d as distance_km"
+        )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(feats)
     spark = rows.sparkSession
     centres = []

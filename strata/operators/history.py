@@ -21,7 +21,8 @@ from strata.functions.columns import (
     same_values,
 )
 from strata.schema import LOAD, SOURCE_COLUMNS
-from strata.sources.tables import load_ids
+from strata.sources.sizing import broadcast_if_small
+from strata.sources.tables import latest_load_id, load_ids
 
 
 def one_row_per_key(
@@ -32,24 +33,27 @@ def one_row_per_key(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``keys``: the latest ``latest``, then the first by ``columns``
-    in byte order with NULL last.  Rows with a NULL ``id`` are ignored.
+    in byte order with NULL last.  Rows with a NULL ``id`` are ignored, and no
+    other key may be NULL.
 
-    Written as the ``min`` of one struct per key, from which the columns are read
-    back, so each value moves once.  Partial aggregation before the shuffle
-    collapses a key repeated on a huge number of rows.
+    Few keys are repeated, so these are found first, by a hash aggregate over the
+    keys alone.  All other rows pass as they are, neither shuffled nor sorted; only
+    the repeated ones are reduced, as the ``min`` of one struct per key.
     """
     keys, columns = list(keys), list(columns)
     order = {c: part for c, part in zip(columns, nulls_last_key(columns)) if c not in keys}
+    kept = [c for c in keep if c not in keys and c not in order]
+    rows = df.where(F.col("id").isNotNull())
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
+    repeated = broadcast_if_small(repeated, materialize=True)
+    single = rows.join(repeated, keys, "left_anti").select(*keys, *order, *kept)
     parts = [part.alias(f"c{i}") for i, part in enumerate(order.values())]
-    extra = F.struct(F.lit(0).alias("none"), *[F.col(c) for c in keep if c not in keys and c not in order])
     first = [latest_first_key(latest).alias("latest")] if latest else []
-    best = F.min(F.struct(*first, *parts, extra.alias("extra"))).alias("best")
-    reduced = df.where(F.col("id").isNotNull()).groupBy(*keys).agg(best)
-    return reduced.select(
-        *keys,
-        *[F.col(f"best.c{i}.v").alias(c) for i, c in enumerate(order)],
-        *[F.col(f"best.extra.{c}").alias(c) for c in keep if c not in keys and c not in order],
-    )
+    best = F.min(F.struct(*first, *parts, F.struct(F.lit(0).alias("none"), *kept).alias("extra"))).alias("best")
+    reduced = rows.join(repeated, keys, "left_semi").groupBy(*keys).agg(best)
+    return single.unionByName(reduced.select(
+        *keys, *[F.col(f"best.c{i}.v").alias(c) for i, c in enumerate(order)], *[F.col(f"best.extra.{c}").alias(c) for c in kept]
+    ))
 
 
 def _load_rank(ids: list[int]):
@@ -220,18 +224,13 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     Order: highest load, then latest update, then first by the source columns
     in byte order, NULL last; ``listed`` tells whether the id is in the newest load.
     """
-    top = load_ids(df)[-1:] or [None]
-    columns = [c for c in SOURCE_COLUMNS if c != "id"]
-    parts = [part.alias(c) for c, part in zip(columns, nulls_last_key(columns))]
-    key = F.struct((-F.col(LOAD)).alias("load"), latest_first_key("line_updated_at").alias("latest"), *parts)
-    reduced = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(key).alias("best"))
-    load = -F.col("best.load")
-    return reduced.select(
-        "id",
-        *[F.col(f"best.{c}.v").alias(c) for c in columns],
-        load.alias(LOAD),
-        (load == F.lit(top[0])).alias("listed"),
-    )
+    top = latest_load_id(df)
+    rows, load = df.where(F.col("id").isNotNull()), F.col(LOAD)
+    # Most ids are in the newest load; the last loads of the others are found by keys alone.
+    gone = rows.groupBy("id").agg(F.max(LOAD).alias(LOAD)).where(load < F.lit(top))
+    older = rows.where(load < F.lit(top)).join(broadcast_if_small(gone, materialize=True), ["id", LOAD], "left_semi")
+    last = one_row_per_key(rows.where(load == F.lit(top)).unionByName(older))
+    return last.select(*SOURCE_COLUMNS, LOAD, (load == F.lit(top)).alias("listed"))
 
 
 def history_runs(reduced: DataFrame, ids: list[int] | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ state the same results in plain SQL for the tests.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,8 +65,15 @@ def location_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls, minimum and maximum of every source column of every load."""
-    return _column_stats(brewery_loads(spark, data_dir), SOURCE_COLUMNS, by=(LOAD,))
+    """Rows, nulls, minimum and maximum of every source column of every load.
+
+    Each load has an aggregate of its own, without keys: least and greatest texts
+    per key would need all rows sorted.  The load filters reach the scan.
+    """
+    rows = brewery_loads(spark, data_dir)
+    profile = lambda i: _column_stats(rows.where(F.col(LOAD) == F.lit(i)), SOURCE_COLUMNS).select(F.lit(i).alias(LOAD), "*")
+    loads = [profile(i) for i in load_ids(rows)]
+    return reduce(DataFrame.unionAll, loads) if loads else _column_stats(rows, SOURCE_COLUMNS, by=(LOAD,))
 
 
 def website_host_counts(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ def summary_changes(spark: SparkSession, data_dir: str, load_a: int | None = Non
     df = brewery_loads(spark, data_dir)
     if load_a is None or load_b is None:
         ids = load_ids(df)
-        load_a, load_b = (ids[-2], ids[-1]) if len(ids) >= 2 else (ids[0], ids[0])
+        load_a, load_b = (ids[-2:] * 2)[:2] if ids else (0, 0)
     return S.summary_changes(df, load_a, load_b)
 
 

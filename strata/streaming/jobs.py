@@ -10,6 +10,8 @@ query's complete output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from strata.plans.layers import build_silver
 from strata.schema import ATTEMPT_KEYS, LOAD, LOCATION_COLUMNS, PAGE_KEYS, RAW_COLUMNS, RAW_SCHEMA
 from strata.sources import feed as FD
 from strata.sources import snapshots as SN
-from strata.sources.tables import declared_fields, read_table
+from strata.sources.tables import brewery_loads, declared_fields, read_table, rows_of_load
 from strata.streaming.sources import run_to_end, stream_table, use_rocksdb_state
 from strata.workdir import new_work_dir
 
@@ -162,6 +164,8 @@ def pages_to_records(responses: DataFrame, declared: DataFrame, root: str) -> Da
         batch.select(*page_cols).write.mode("overwrite").partitionBy("load_id").parquet(f"{landed}/batch_id={batch_id}")
         touched = batch.select(*ATTEMPT_KEYS).distinct()
         loads = [r[0] for r in touched.select("load_id").distinct().collect()]
+        if not loads:
+            return
         # Only the loads this batch touched are read back (partition pruning).
         all_landed = (
             spark.read.parquet(landed)
@@ -196,16 +200,19 @@ def stream_pages_to_records(spark: SparkSession, data_dir: str, root: str | None
     return pages_to_records(_feed_stream(spark, data_dir), declared_fields(spark, data_dir), _root(spark, root, "pages"))
 
 
-def refresh_on_new_loads(rows: DataFrame, root: str, at=None) -> DataFrame:
+def refresh_on_new_loads(rows: DataFrame, load_rows: Callable[[int], DataFrame], root: str, at=None) -> DataFrame:
     """Rebuild the curated table and the summary whenever a newer load arrives.
 
-    Each load arrives whole.  A micro-batch is only a signal: its newest load,
-    if newer than the last one handled, is validated and stored as the curated
-    table and then the summary (new versions; readers take the newest).  A
-    load failing validation is recorded and leaves both tables as they were.
-    Replaying a batch or restarting with no new load changes nothing.
+    A micro-batch of ``rows`` is only a signal, as it may hold a part of a load's
+    files.  Its newest load, if newer than the last one handled, is read whole by
+    ``load_rows``, validated and stored as the curated table and then the summary;
+    readers take the newest version, and those that this run stored before are
+    discarded.  A load failing validation is recorded and leaves both tables as
+    they were.  Further files of a handled load, replayed batches and restarts
+    with no new load change nothing.  Loads must be published whole.
     """
     silver_t, gold_t, failed_t = f"{root}/silver", f"{root}/gold", f"{root}/failed_loads"
+    silver_made, gold_made = [], []
 
     def last_handled(spark) -> int | None:
         seen = []
@@ -221,16 +228,15 @@ def refresh_on_new_loads(rows: DataFrame, root: str, at=None) -> DataFrame:
         last = last_handled(spark)
         if top is None or (last is not None and top <= last):
             return
-        load = batch.where(F.col(LOAD) == F.lit(top))
         try:
-            silver = build_silver(load, at=at)
+            silver = build_silver(load_rows(top), at=at)
         except QualityError as e:
             note = spark.createDataFrame([(top, batch_id, str(e))], "load_id bigint, batch_id bigint, reason string")
             SN.write_version(note, failed_t, skip_empty=False, extra={"load_id": top})
             return
-        v = SN.write_version(silver, silver_t, partition_by=LOCATION_COLUMNS, skip_empty=False, extra={"load_id": top})
+        v = SN.replace_version(silver, silver_t, silver_made, partition_by=LOCATION_COLUMNS, extra={"load_id": top})
         stored = SN.read_version(spark, silver_t, v)
-        SN.write_version(build_gold(stored, at=at), gold_t, skip_empty=False, extra={"load_id": top})
+        SN.replace_version(build_gold(stored, at=at), gold_t, gold_made, extra={"load_id": top})
 
     run_to_end(rows.writeStream.foreachBatch(handle), f"{root}/_checkpoints/refresh")
     spark = rows.sparkSession
@@ -242,7 +248,8 @@ def refresh_on_new_loads(rows: DataFrame, root: str, at=None) -> DataFrame:
 
 def refresh_on_new_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Watch stored snapshots as a stream and rebuild the curated table and summary per new load."""
-    return refresh_on_new_loads(_raw_stream(spark, data_dir), _root(spark, root, "refresh-stream"))
+    whole = lambda load_id: rows_of_load(brewery_loads(spark, data_dir), load_id)
+    return refresh_on_new_loads(_raw_stream(spark, data_dir), whole, _root(spark, root, "refresh-stream"))
 
 
 # --- Reference SQL over the stored tables -------------------------------------

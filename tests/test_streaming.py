@@ -57,3 +57,22 @@ def test_refresh_stream_builds_newest_summary_and_is_idempotent(spark, scratch):
     assert gold.agg(F.sum("brewery_count")).first()[0] == raw.where(F.col("load_id") == top).count()
     again = J.refresh_on_new_snapshot(spark, d, root=scratch)
     assert _rows(again) == _rows(gold)
+
+
+def test_a_load_in_many_files_is_handled_once_and_whole(spark, scratch):
+    rows = spark.read.parquet(data("sf0.001") + "/brewery_loads.parquet").select(*RAW_COLUMNS).where("load_id in (1, 2, 3)").checkpoint()
+    table, handled = f"{scratch}/loads", []
+
+    def whole(load_id):
+        handled.append(load_id)
+        return spark.read.schema(rows.schema).parquet(table).where(F.col("load_id") == load_id)
+
+    for run, loads in enumerate(((1, 2), (3,), ())):
+        for load in loads:
+            rows.where(F.col("load_id") == load).repartition(5).write.mode("append").parquet(table)
+        # One file a batch: no batch holds a whole load.
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(table)
+        gold = J.refresh_on_new_loads(stream, whole, f"{scratch}/out")
+        newest = rows.where(F.col("load_id") == min(run + 2, 3))
+        assert gold.agg(F.sum("brewery_count")).first()[0] == newest.count()
+    assert len(handled) == len(set(handled)) and handled[-1] == 3
