@@ -71,7 +71,7 @@ def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     per key would need all rows sorted.  The load filters reach the scan.
     """
     rows = brewery_loads(spark, data_dir)
-    profile = lambda i: _column_stats(rows.where(F.col(LOAD) == F.lit(i)), SOURCE_COLUMNS).select(F.lit(i).alias(LOAD), "*")
+    profile = lambda i: _column_stats(rows.where(F.col(LOAD) == F.lit(i)), SOURCE_COLUMNS).select(F.lit(i).cast("bigint").alias(LOAD), "*")
     loads = [profile(i) for i in load_ids(rows)]
     return reduce(DataFrame.unionAll, loads) if loads else _column_stats(rows, SOURCE_COLUMNS, by=(LOAD,))
 
