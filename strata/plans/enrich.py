@@ -147,10 +147,10 @@ def merged_records(rows: DataFrame, max_edits: int = 2) -> DataFrame:
     one, other = (contacts.select(F.col("id").alias(f"id_{m}"), "key") for m in "ab")
     links = pairs.join(one, "id_a").join(other, ["id_b", "key"]).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     groups = linked_components(links).select("id", "component")
+    # Few breweries are listed more than once; all others pass as they are.
+    groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct()).withColumnRenamed("component", "brewery")
+    several, alone = rows.join(groups, "id"), rows.join(groups, "id", "left_anti")
     details = sum((F.col(c).isNotNull().cast("int") for c in SOURCE_COLUMNS), F.lit(0))
-    rows = rows.join(groups, "id", "left").withColumn("brewery", F.coalesce("component", "id"))
-    alone = rows.join(groups.select(F.col("component").alias("id")).distinct(), "id", "left_anti").where("component is null")
-    several = rows.join(alone.select("id"), "id", "left_anti")
     position = F.when(F.col("longitude").isNotNull() & F.col("latitude").isNotNull(), F.struct(*POSITION))
     rank = F.struct(-details, "id")
     first = lambda value: F.min_by(value, F.when(value.isNotNull(), rank))
