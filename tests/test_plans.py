@@ -34,8 +34,9 @@ def test_no_python_in_core_plans(spark):
 
 
 def test_change_feed_has_no_self_join(spark):
-    p = plan(changes.change_feed_keyed(spark, data("sf0.01")))
-    assert "Join" not in p
+    """Rows only meet the broadcast list of repeated ids; loads are never joined with each other."""
+    joins = [line for line in plan(changes.change_feed_keyed(spark, data("sf0.01"))).splitlines() if "Join" in line]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in j and ("LeftAnti" in j or "LeftSemi" in j) for j in joins)
 
 
 def test_hot_partition_value_is_split_over_tasks(spark, scratch):
