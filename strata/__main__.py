@@ -18,10 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.plans import analytics, audits, backfill, changes, enrich, ingest, refresh, reports
+from strata.plans import analytics, audits, backfill, changes, enrich, guard, ingest, refresh, repair, reports
 from strata.streaming import jobs as streams
+from strata.streaming import places
 
-MODULES = [reports, audits, changes, ingest, refresh, backfill, analytics, enrich, streams]
+MODULES = [reports, audits, changes, ingest, refresh, backfill, guard, repair, analytics, enrich, streams, places]
 
 
 def jobs() -> dict:
