@@ -16,9 +16,11 @@ pass over the documents a slice, so its size never decides whether it fits.
 Items shorter than ``window`` need coarser masks and get passes of their own.
 Documents are never shuffled, only their hits are.
 
-Items with fewer than ``SPAN`` words prove nothing and match nothing; for items
-shorter than ``window`` all but ``window - min_equal`` of their words must be
-equal, and those with no more words than that match nothing.  Null and empty texts match nothing.  Repeated rows are found each.
+For items shorter than ``window`` all but ``window - min_equal`` of their words
+must be equal, and for those with fewer than ``SPAN`` words, or no more than may
+be replaced, all of them.  Items with fewer than ``LEAST_WORDS`` words prove
+nothing and match nothing, nor do null and empty texts.  Repeated rows are found
+each.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from strata.llm.columns import table, without_rows
 from strata.workdir import shared_dir
 
 SPAN = 8
+LEAST_WORDS = 5
 # Masks look at as many words as they can while no more than this many are needed.
 MOST_MASKS = 8
 WINDOW, MIN_EQUAL = 13, 10
@@ -104,17 +107,18 @@ def benchmark_overlaps(
     the most equal words in any ``window`` consecutive ones.
     """
     shared_dir(docs.sparkSession)
-    replaced = window - min_equal
-    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item")).where(
-        F.size("item") >= max(SPAN, replaced + 1)
-    )
-    short = F.size("item") < window
-    groups = items.groupBy(short.alias("short")).agg(
-        F.sum(F.size("item")).alias("words"), F.min(F.size("item")).alias("least")
-    ).collect() or [{"short": False, "words": 0, "least": window}]
+    size = F.size("item")
+    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item")).where(size >= LEAST_WORDS)
+    # Items whose masks differ: long ones, short ones, and those that must be whole.
+    whole = size < max(min(SPAN, window), window - min_equal + 1)
+    kind = F.when(whole, "whole").when(size < window, "short").otherwise("long")
+    groups = items.groupBy(kind.alias("kind")).agg(F.sum(size).alias("words"), F.min(size).alias("least")).collect() or [
+        {"kind": "long", "words": 0, "least": window}
+    ]
     texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
     found = []
     for group in groups:
+        replaced = 0 if group["kind"] == "whole" else window - min_equal
         masks = seed_masks(min(group["least"], window), replaced)
         looked_up = _looked_up(texts, "words", masks)
         # An overlap that holds the hit begins at most this many words before it.
@@ -122,7 +126,7 @@ def benchmark_overlaps(
         start = F.col("at") - F.col("lead")
         slices = int(group["words"] // slice_words) + 1
         for k in range(slices):
-            part = items.where((short == group["short"]) & (F.pmod(F.xxhash64("item"), F.lit(slices)) == k))
+            part = items.where((kind == group["kind"]) & (F.pmod(F.xxhash64("item"), F.lit(slices)) == k))
             seeds = _looked_up(part, "item", masks).select(
                 "item_id", "seed", F.col("at").alias("item_at"), lead.alias("lead"),
                 F.slice("item", F.col("at") - lead + 1, lead + window).alias("around"),
@@ -132,6 +136,7 @@ def benchmark_overlaps(
                 "item_id",
                 (F.col("at") - F.col("item_at")).alias("doc_word"),
                 "around",
+                F.lit(replaced).alias("replaced"),
                 F.least(start, F.lit(0)).alias("before"),
                 F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("around")).alias("overlap"),
             )
@@ -142,12 +147,12 @@ def benchmark_overlaps(
     )
     width = F.least(F.lit(window), F.size("around"))
     compared = reduce(DataFrame.unionAll, found).select(
-        "doc_id", "item_id", "doc_word", _best_window(equal, width).alias("equal"), width.alias("width")
+        "doc_id", "item_id", "doc_word", _best_window(equal, width).alias("equal"), (width - F.col("replaced")).alias("enough")
     )
     overlaps = compared.groupBy("doc_id", "item_id", "doc_word").agg(
-        F.max("equal").alias("equal_words"), F.max("width").alias("width")
+        F.max("equal").alias("equal_words"), F.max("enough").alias("enough")
     )
-    return overlaps.where(F.col("equal_words") >= F.col("width") - (window - min_equal)).drop("width")
+    return overlaps.where("equal_words >= enough").drop("enough")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_equal: int = MIN_EQUAL) -> DataFrame:
