@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 
 META = "_snapshot.json"
 
-# Rows one task writes into one file of a partitioned table before a
-# partition value is split over several tasks.
-ROWS_PER_FILE = 2_000_000
+# Rows one task of a partitioned write takes, and so the most that one of its
+# files holds; partition values with more rows are split over several tasks.
+ROWS_PER_FILE = 500_000
 
 
 class SnapshotError(RuntimeError):
@@ -96,30 +96,16 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def spread_by_partition(df: DataFrame, partition_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Cluster rows by their partition values for a partitioned write, splitting hot values.
+    """Cluster rows by their partition values for a partitioned write, in tasks of about equal size.
 
-    One small aggregate counts the rows of each partition value.  Values with
-    more than ``rows_per_file`` rows get a salt so that they are written by
-    several tasks; all others go whole to one task (one file per folder).  The
-    number of tasks follows the data size, never less than the cluster's cores.
+    Tasks take ranges over the hash of the partition values and then over that of
+    the whole row, so a value held by many rows is written by several tasks
+    and small ones mostly go whole to one task (one file per folder).  The number
+    of tasks follows the rows, never less than the cluster's cores.
     """
-    spark = df.sparkSession
-    cols = list(partition_by)
-    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    stats = sizes.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("total"),
-        F.count_if(F.col("_n") > rows_per_file).alias("hot"),
-    ).first()
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(stats["total"] / rows_per_file))
-    if stats["hot"] == 0:
-        return df.repartition(n_tasks, *cols)
-    hot = sizes.where(F.col("_n") > rows_per_file).select(
-        *[F.col(c).alias(f"_h_{c}") for c in cols], F.ceil(F.col("_n") / rows_per_file).alias("_k")
-    )
-    cond = [df[c].eqNullSafe(hot[f"_h_{c}"]) for c in cols]
-    joined = df.join(hot, cond, "left")
-    salt = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.coalesce(F.col("_k"), F.lit(1)))
-    return joined.repartition(n_tasks, *[df[c] for c in cols], salt).select(*[df[c] for c in df.columns])
+    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows_per_file))
+    plain = [f.name for f in df.schema.fields if isinstance(f.dataType, T.AtomicType)]
+    return df.repartitionByRange(n_tasks, F.xxhash64(*partition_by), F.xxhash64(*plain))
 
 
 def evolve_schema(df: DataFrame, previous: T.StructType) -> DataFrame:

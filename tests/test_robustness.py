@@ -66,6 +66,13 @@ def test_many_hot_partition_values_are_all_split(spark):
     assert tasks.groupBy("place").agg(F.count("*").alias("n")).where("n < 5").count() == 0
 
 
+def test_a_few_large_partition_values_never_share_one_task(spark):
+    df = spark.range(19_000).select("id", (F.col("id") % 10).alias("place"))
+    spread = SN.spread_by_partition(df, ["place"], rows_per_file=2000)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 19_000 and max(sizes) <= 3000
+
+
 def test_page_limit_allows_a_source_that_ends_within_it(spark):
     def fetch(source, page, per_page):
         return 200, "[]" if page >= 20 else '[{"id": "x"}]'
