@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import history as H
-from strata.plans import refresh
+from strata.plans import backfill, refresh
 from strata.plans.backfill import replay_loads
 from strata.plans.changes import reduced_loads
 from strata.schema import LOAD, RAW_SCHEMA, SOURCE_COLUMNS
@@ -56,6 +56,17 @@ def test_every_load_is_replayed_in_order_and_twice_alike(spark, scratch):
     assert {r.id for r in SN.read_version(spark, f"{scratch}/silver").collect()} == {"cc", "dd"}
 
 
+def test_many_tasks_share_in_reading_one_load(spark, scratch, monkeypatch):
+    raw(spark, *[dict(load_id=n % 2, id=f"i{n}", name="Nn") for n in range(400)]).coalesce(1).write.parquet(f"{scratch}/in")
+    files = []
+    silver = backfill.build_silver
+    monkeypatch.setattr(backfill, "ROWS_PER_FILE", 20, raising=False)
+    monkeypatch.setattr(backfill, "build_silver", lambda rows, **options: files.append(len(rows.inputFiles())) or silver(rows, **options))
+    got = replay_loads(spark.read.parquet(f"{scratch}/in"), pages(spark), declared(spark), scratch)
+    assert sorted((r.load_id, r.outcome, r.raw_rows) for r in got.collect()) == [(0, "published", 200), (1, "published", 200)]
+    assert min(files) >= 5 and SN.list_versions(spark, f"{scratch}/loads") == []
+
+
 def test_nothing_on_record_gives_no_runs(spark, scratch):
     assert replay_loads(raw(spark), pages(spark), declared(spark), scratch).count() == 0
 
