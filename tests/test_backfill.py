@@ -121,3 +121,17 @@ def test_a_row_changed_by_hand_in_the_stored_history_is_reported(spark, scratch)
     assert refresh.history_runs(spark, source, scratch).count() == 6
     found = SN.read_version(spark, f"{scratch}/history_differences").collect()
     assert {(r.id, r.phone, r.valid_from_load, r.found_in) for r in found} == {("aa", None, 3, "first"), ("aa", "1", 3, "second")}
+
+
+def test_the_rebuilt_history_is_made_from_the_loads_only_once(spark, scratch):
+    source, reduced = f"{scratch}/in", []
+    rows = [dict(load_id=n, id=i, name=name) for n in (1, 2, 4) for i, name in (("aa", "A"), ("aa", "A"), ("bb", None), (None, "N"), ("cc", f"C{n}"))]
+    raw(spark, *rows, dict(load_id=5, name="N")).write.parquet(f"{source}/brewery_loads.parquet")
+    one_row_per_key = H.one_row_per_key
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(H, "one_row_per_key", lambda df: reduced.append(df) or one_row_per_key(df))
+        got = refresh.history_runs(spark, source, scratch)
+    assert len(reduced) == 1 and not got.inputFiles()
+    runs = sorted((r.id, r.name, r.valid_from_load, r.valid_to_load, r.is_current) for r in got.collect())
+    assert runs == [("aa", "A", 1, 4, False), ("bb", None, 1, 4, False), *[("cc", f"C{n}", n, n, False) for n in (1, 2, 4)]]
+    assert SN.read_version(spark, f"{scratch}/history_differences").isEmpty()
