golden_records: shuffle fewer and shorter rows to find close names

Symptom: golden_records wrote 132 MB of shuffle to merge a single load of 104,594 rows.
Evidence: 64 MB came from the segments that each name looks for, 1,799,554 rows with the place and the name in every one. Contacts were shuffled twice, 8 MB each.
Fix: A name looks for a segment only where the edits before and behind it leave room, at most 12 segments instead of 24 with two edits. These rows no longer carry the place; the few pairs found are checked against the names of the place. Contacts are grouped by id once and looked up from there. No broadcast was added.
Effect: at 1 GB of input CPU 797 -> 488 s, shuffle 1.73 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 239 -> 176 MB; at 6 GB of input CPU 3528 -> 2419 s, shuffle 13.31 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 71 -> 62 s, peak JVM execution memory of a task 239 -> 287 MB; with hot keys, at 1 GB of input CPU 714 -> 547 s, shuffle 1.40 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 239 -> 176 MB.

@@ -1,10 +1,13 @@
 """Pairs of nearly equal names within groups.
 
 Two names at most ``max_edits`` edits apart agree in at least one segment when
-the shorter is cut into ``max_edits + 1`` of them, and the segment's place in the
-longer name is off by no more than the edits allow.  Every name offers its own
-segments and looks for those that names of its length or slightly less could
-have, so an equi-join finds all candidates and ``levenshtein`` confirms them.
+the shorter is cut into ``max_edits + 1`` of them.  For one of these, segment
+``i`` (from 0), at most ``i`` edits lie before it and ``max_edits - i`` behind it:
+take the first one up to whose end there are no more than ``i`` edits.  So its place
+in the longer name is off by no more than ``i`` from the start and ``max_edits - i``
+from the end.  Every name offers its own segments and looks for those that names
+of its length or slightly less could have there, so an equi-join finds all
+candidates and ``levenshtein`` confirms them.
 
 Names are compared once each, however many rows bear them.
 """
@@ -43,7 +46,8 @@ def _sought_segments(name: Column, max_edits: int) -> Column:
         size = F.char_length(name) - shorter
         for i in range(max_edits + 1):
             first, n = _segment(size, i, max_edits + 1)
-            for shift in range(-((max_edits - shorter) // 2), (max_edits + shorter) // 2 + 1):
+            after = max_edits - i
+            for shift in range(max(-i, shorter - after), min(i, shorter + after) + 1):
                 inside = (size > 0) & (first + shift >= 1) & (first + shift + n - 1 <= F.char_length(name))
                 segment = F.substring(name, first + shift, n)
                 found.append(F.when(inside, F.struct(size.alias("length"), F.lit(i).alias("part"), segment.alias("segment"))))
@@ -56,15 +60,17 @@ def close_names(names: DataFrame, group: Sequence[str], max_edits: int = 2) -> D
     at most ``max_edits`` apart, each pair once."""
     group = list(group)
 
-    def keyed(segments, mark: str) -> DataFrame:
+    def keyed(segments, mark: str, kept: list[str]) -> DataFrame:
         rows = names.select(*group, "name", F.explode(segments(F.col("name"), max_edits)).alias("s"))
         key = F.xxhash64(*group, "s.length", "s.part", "s.segment").alias("key")
-        return rows.select(key, *[F.col(c).alias(f"{c}_{mark}") for c in [*group, "name"]])
+        return rows.select(key, *[F.col(c).alias(f"{c}_{mark}") for c in kept])
 
-    own, sought = keyed(_own_segments, "a"), keyed(_sought_segments, "b")
+    # Most rows are sought segments, so these bear nothing but the name.
+    own, sought = keyed(_own_segments, "a", [*group, "name"]), keyed(_sought_segments, "b", ["name"])
     size_a, size_b = F.char_length("name_a"), F.char_length("name_b")
     met = own.join(sought, "key").where((size_a < size_b) | ((size_a == size_b) & (F.col("name_a") < F.col("name_b"))))
-    for c in group:
-        met = met.where(F.col(f"{c}_a") == F.col(f"{c}_b"))
     edits = F.levenshtein("name_a", "name_b", max_edits)
-    return met.select(*[F.col(f"{c}_a").alias(c) for c in group], "name_a", "name_b", edits.alias("edits")).where("edits >= 0").distinct()
+    close = met.select(*[F.col(f"{c}_a").alias(c) for c in group], "name_a", "name_b", edits.alias("edits")).where("edits >= 0").distinct()
+    # Keys are hashes: names of two groups could meet by chance.
+    members = names.select(*group, F.col("name").alias("name_b"))
+    return close.join(members, [*group, "name_b"], "left_semi").select(*group, "name_a", "name_b", "edits")

@@ -141,11 +141,12 @@ def merged_records(rows: DataFrame, max_edits: int = 2) -> DataFrame:
     """
     shared_dir(rows.sparkSession)
     rows = rows.select(*SOURCE_COLUMNS).checkpoint(eager=True)
-    contacts = contact_edges(rows).distinct()
+    contacts = contact_edges(rows).groupBy("id").agg(F.collect_set("key").alias("keys"))
     pairs = same_name_pairs(rows, max_edits).select("id_a", "id_b")
     # Contacts are looked up for the few close pairs; no contact is ever joined with itself.
-    one, other = (contacts.select(F.col("id").alias(f"id_{m}"), "key") for m in "ab")
-    links = pairs.join(one, "id_a").join(other, ["id_b", "key"]).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    one, other = (contacts.select(F.col("id").alias(f"id_{m}"), F.col("keys").alias(f"keys_{m}")) for m in "ab")
+    both = pairs.join(one, "id_a").join(other, "id_b").where(F.arrays_overlap("keys_a", "keys_b"))
+    links = both.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     groups = linked_components(links).select("id", "component")
     # Few breweries are listed more than once; all others pass as they are.
     groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct()).withColumnRenamed("component", "brewery")

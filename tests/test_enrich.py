@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from strata.operators.nearest import nearest_places
+from strata.operators.similar import _sought_segments
 from strata.plans.enrich import conformed_places, known_values, merged_records, same_brewery_candidates, same_name_pairs
 from strata.schema import RAW_SCHEMA
 from tests.conftest import data
@@ -58,6 +59,12 @@ def test_every_close_pair_of_names_is_found(spark):
         assert got == want and len(got) > 100
 
 
+def test_a_name_looks_for_few_segments(spark):
+    """Each one is a row that is shuffled: with two edits these are 5, 4 and 3 for names as long, one and two shorter."""
+    name = spark.createDataFrame([("abcdefghijklmnopqrst",)], "name string")
+    assert [name.select(F.size(_sought_segments(F.col("name"), most))).first()[0] for most in (0, 1, 2, 3)] == [1, 4, 12, 26]
+
+
 def test_pairs_of_the_stored_load_match_brute_force(spark):
     from strata.plans.analytics import breweries_of_load
 
@@ -143,3 +150,15 @@ def test_merged_records_take_what_the_fullest_one_lacks(spark):
     b = got["b"]
     assert (b.name, b.phone, b.street, b.longitude, b.latitude) == ("Old Mill!", "5551234567", "", 3.0, 4.0)
     assert (got["d"].latitude, got["d"].phone) == (None, "555 999 0000")
+
+
+def test_blank_and_missing_contacts_link_nothing(spark):
+    place = dict(name="Old Mill", country="X", state="S", city="C")
+    rows = raw(
+        spark,
+        dict(id="a", phone="555 123", website_url="http://", **place), dict(id="b", phone="555123", website_url="http://", **place),  # too short, no host
+        dict(id="c", **place), dict(id="d", phone="", website_url="", **place),
+        dict(id="e", phone="5550001111", website_url="mill.example", **place), dict(id="f", phone="555-000-1111", website_url="www.mill.example/", **place),  # both alike
+        dict(id="g", phone="5550001111", country="X", state="S", city="C"), dict(id="h", phone="5550001111", name="Old Mill", country="X", state="S"),
+    )
+    assert sorted(r.ids for r in merged_records(rows).collect()) == [["a"], ["b"], ["c"], ["d"], ["e", "f"], ["g"], ["h"]]
