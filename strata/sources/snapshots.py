@@ -95,15 +95,19 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def spread_by_partition(df: DataFrame, partition_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def spread_by_partition(
+    df: DataFrame, partition_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE, n_rows: int | None = None
+) -> DataFrame:
     """Cluster rows by their partition values for a partitioned write, in tasks of about equal size.
 
     Tasks take ranges over the hash of the partition values and then over that of
     the whole row, so a value held by many rows is written by several tasks
     and small ones mostly go whole to one task (one file per folder).  The number
-    of tasks follows the rows, never less than the cluster's cores.
+    of tasks follows the rows, never less than the cluster's cores.  Rows are only
+    counted if their number (``n_rows``) is not given.
     """
-    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows_per_file))
+    n_rows = df.count() if n_rows is None else n_rows
+    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_file))
     plain = [f.name for f in df.schema.fields if isinstance(f.dataType, T.AtomicType)]
     return df.repartitionByRange(n_tasks, F.xxhash64(*partition_by), F.xxhash64(*plain))
 
@@ -136,6 +140,7 @@ def write_version(
     extra: dict | None = None,
     merge_schema: bool = False,
     rows_per_file: int = ROWS_PER_FILE,
+    n_rows: int | None = None,
 ) -> int | None:
     """Store ``df`` as a new version of ``table`` and return its number.
 
@@ -143,7 +148,8 @@ def write_version(
     table) and must not be stored yet.  With ``skip_empty`` an empty ``df`` stores
     nothing and returns None.  ``num_files`` fixes the number of output files;
     otherwise a partitioned write is spread by ``spread_by_partition``, with at
-    most about ``rows_per_file`` rows in a file.  The row count is observed
+    most about ``rows_per_file`` rows in a file; a caller that knows the number of
+    rows saves it a count with ``n_rows``.  The row count that is stored is observed
     during the write itself.  ``extra`` is saved in the version's metadata.  With
     ``merge_schema`` the rows are first aligned with the newest stored version's
     schema by ``evolve_schema``.
@@ -165,7 +171,7 @@ def write_version(
         if num_files:
             out = out.repartition(num_files)
         elif partition_by:
-            out = spread_by_partition(out, partition_by, rows_per_file)
+            out = spread_by_partition(out, partition_by, rows_per_file, n_rows)
         observed = Observation(f"rows-{uuid.uuid4().hex}")
         out = out.observe(observed, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode("errorifexists")

@@ -12,12 +12,12 @@ completes a load, so a load that broke off is simply handled again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import invalid_key
+from strata.functions.columns import fill_locations, invalid_key
 from strata.plans.layers import curated_rows
 from strata.schema import LOAD, LOCATION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_COLUMNS
 from strata.sources import snapshots as SN
@@ -30,8 +30,8 @@ CHANGES = "load_id bigint, country string, state string, city string, change str
 PLACES = "country string, state string, city string, held_in bigint, n_rows bigint, print array<decimal(30,0)>, change string"
 
 
-def place_prints(curated: DataFrame) -> DataFrame:
-    """Per place its rows, invalid ones among them, and a fingerprint.
+def place_prints(curated: DataFrame, keys: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
+    """Per place (or other ``keys``) its rows, invalid ones among them, and a fingerprint.
 
     The fingerprint holds two sums of 64-bit hashes of the rows, so it depends on
     repeats but not on order, and rows are combined before they are shuffled.
@@ -39,7 +39,7 @@ def place_prints(curated: DataFrame) -> DataFrame:
     # Hashes pass over nulls, so where these are is hashed as well.
     values = [x for c in SOURCE_COLUMNS for x in (F.col(c), F.col(c).isNull())]
     sums = [F.sum(F.xxhash64(F.lit(k), *values).cast("decimal(20,0)")) for k in (1, 2)]
-    return curated.groupBy(*LOCATION_COLUMNS).agg(
+    return curated.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(invalid_key()).alias("invalid"), F.array(*sums).alias("print")
     )
 
@@ -54,18 +54,10 @@ def curated_places(spark: SparkSession, root: str, load_id: int | None = None) -
     return rows.join(broadcast_if_small(held), [*LOCATION_COLUMNS, LOAD], "left_semi").select(*SOURCE_COLUMNS)
 
 
-def refresh_places(rows: DataFrame, load_id: int, root: str) -> int:
-    """Bring the curated table to one load; returns how many of its rows are invalid.
-
-    With any invalid row nothing is stored.
-    """
+def refresh_places(rows: DataFrame, new: DataFrame, load_id: int, root: str) -> None:
+    """Bring the curated table to one load, given its rows, all valid, and their ``place_prints``."""
     spark = rows.sparkSession
-    shared_dir(spark)
     curated = curated_rows(rows)
-    new = place_prints(curated).checkpoint(eager=True)
-    invalid = new.agg(F.coalesce(F.sum("invalid"), F.lit(0))).first()[0]
-    if invalid:
-        return invalid
     places = f"{root}/places"
     known = SN.list_versions(spark, places, LOAD)
     old = SN.read_version(spark, places, known[-1], LOAD).where("held_in is not null") if known else spark.createDataFrame([], PLACES)
@@ -77,15 +69,16 @@ def refresh_places(rows: DataFrame, load_id: int, root: str) -> int:
         F.when(F.col("change").isNull(), F.col("old.held_in")).when(F.col("change") != "removed", F.lit(load_id)).cast("bigint").alias("held_in"),
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "print", "change",
     ).checkpoint(eager=True)
+    changed = now.where("change in ('added', 'rewritten')")
+    n_rows = changed.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
     # Rows stored by a run that broke off behind this step are the same and stay.
-    if load_id not in SN.list_versions(spark, f"{root}/rows", LOAD):
-        changed = broadcast_if_small(now.where("change in ('added', 'rewritten')").select(*LOCATION_COLUMNS))
+    if n_rows and load_id not in SN.list_versions(spark, f"{root}/rows", LOAD):
+        changed = broadcast_if_small(changed.select(*LOCATION_COLUMNS))
         SN.write_version(
             curated.join(changed, LOCATION_COLUMNS, "left_semi").select(*SOURCE_COLUMNS), f"{root}/rows", load_id, LOAD,
-            partition_by=LOCATION_COLUMNS,
+            partition_by=LOCATION_COLUMNS, n_rows=n_rows,
         )
     SN.write_version(now, places, load_id, LOAD, skip_empty=False)
-    return 0
 
 
 def refresh_places_on_new_loads(stream: DataFrame, loads: Callable[[], DataFrame], root: str) -> DataFrame:
@@ -105,10 +98,17 @@ def refresh_places_on_new_loads(stream: DataFrame, loads: Callable[[], DataFrame
         if batch.where(newer).isEmpty():
             return
         table = loads()
-        for load_id in load_ids(table.where(newer)):
-            invalid = refresh_places(table.where(F.col(LOAD) == load_id), load_id, root)
-            if invalid:
-                SN.write_version(spark.createDataFrame([(invalid,)], "invalid_rows bigint"), skipped, load_id, LOAD)
+        shared_dir(spark)
+        # One pass finds the places of all new loads; rows are read again only for changed places to be written.
+        curated = fill_locations(table.where(newer).select(LOAD, *SOURCE_COLUMNS), LOCATION_COLUMNS)
+        prints = place_prints(curated, [LOAD, *LOCATION_COLUMNS]).checkpoint(eager=True)
+        invalid = dict(prints.groupBy(LOAD).agg(F.sum("invalid")).collect())
+        for load_id in load_ids(prints):
+            one = F.col(LOAD) == load_id
+            if invalid[load_id]:
+                SN.write_version(spark.createDataFrame([(invalid[load_id],)], "invalid_rows bigint"), skipped, load_id, LOAD)
+            else:
+                refresh_places(table.where(one), prints.where(one), load_id, root)
 
     run_to_end(stream.writeStream.foreachBatch(handle), f"{root}/_checkpoints/places")
     spark = stream.sparkSession

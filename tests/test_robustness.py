@@ -73,6 +73,12 @@ def test_a_few_large_partition_values_never_share_one_task(spark):
     assert sum(sizes) == 19_000 and max(sizes) <= 3000
 
 
+def test_rows_of_known_number_are_not_counted_before_a_partitioned_write(spark):
+    df = spark.range(10).select("id", (F.col("id") % 3).alias("place"))
+    spread = SN.spread_by_partition(df, ["place"], rows_per_file=100, n_rows=6400)
+    assert ", 64)" in spread._jdf.queryExecution().executedPlan().toString() and spread.count() == 10
+
+
 def test_page_limit_allows_a_source_that_ends_within_it(spark):
     def fetch(source, page, per_page):
         return 200, "[]" if page >= 20 else '[{"id": "x"}]'

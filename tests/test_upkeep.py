@@ -12,6 +12,7 @@ from strata.plans.repair import store_repaired
 from strata.schema import LOAD, RAW_SCHEMA, SOURCE_COLUMNS
 from strata.sources import snapshots as SN
 from strata.sources.tables import declared_fields
+from strata.streaming import places
 from strata.streaming.places import curated_places, refresh_places_on_new_loads
 from tests.conftest import data
 
@@ -111,3 +112,23 @@ def test_only_changed_places_are_written_and_every_load_can_be_read(spark, scrat
     assert SN.read_all(spark, f"{out}/skipped", LOAD).collect()[0].asDict() == {"invalid_rows": 1, "load_id": 3}
     stored = SN.read_all(spark, f"{out}/rows", LOAD).groupBy(LOAD).agg(F.count("*").alias("n")).collect()
     assert {r[0]: r[1] for r in stored} == {1: 5, 2: 1, 4: 1}
+
+
+def test_loads_that_arrive_together_are_compared_in_one_pass(spark, scratch, monkeypatch):
+    """Only changed places are read again, for their rows to be written; they are not counted first."""
+    table, out, passes, written = f"{scratch}/loads", f"{scratch}/out", [], []
+    rows = [(n, i, name, city) for n in (1, 2, 4) for i, name, city in (("a1", "Ale", "P"), ("a1", "Ale", "P"), ("b1", "Bock", None))]
+    rows += [(3, None, "Ale", "P"), (3, "b1", "Bock", None), (5, "b1", "Bock", ""), (5, "c1", "Cider", "Q")]
+    loads(spark, rows).repartition(2).write.parquet(table)
+    prints, write = places.place_prints, SN.write_version
+    monkeypatch.setattr(places, "place_prints", lambda *a: passes.append(a) or prints(*a))
+    monkeypatch.setattr(SN, "write_version", lambda df, to, *a, **b: written.append((to, a[0], b.get("n_rows"))) or write(df, to, *a, **b))
+    stream = spark.readStream.schema(RAW_SCHEMA).parquet(table)
+    changes = refresh_places_on_new_loads(stream, lambda: spark.read.schema(RAW_SCHEMA).parquet(table), out)
+    assert len(passes) == 1
+    assert [x[1:] for x in written if x[0] == f"{out}/rows"] == [(1, 3), (5, 1)]
+    assert {(r.load_id, r.city, r.change, r.n_rows) for r in changes.collect()} == {
+        (1, "P", "added", 2), (1, "unknown", "added", 1), (5, "P", "removed", 0), (5, "Q", "added", 1),
+    }
+    assert SN.list_versions(spark, f"{out}/skipped", LOAD) == [3]
+    assert sorted(r.id for r in curated_places(spark, out, 4).collect()) == ["a1", "a1", "b1"]
